@@ -10,6 +10,7 @@ loss of that executor.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no executor to lose; a scratch folder
+        # stands in for shared storage there, and only there.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     return root.rstrip("/")
