@@ -84,3 +84,34 @@ def decode_table(vocabulary: DataFrame) -> DataFrame:
     sizes = vocabulary.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("idx"))
     unknown = sizes.select("feature", "idx", F.lit(UNKNOWN_LABEL).alias("value"))
     return vocabulary.select("feature", "idx", "value").unionByName(unknown)
+
+
+def _vocabulary_sql() -> str:
+    from crashrisk.operators.prepare import with_prepared
+
+    stacked = "\n  UNION ALL ".join(
+        f"SELECT {i} AS slot, CAST({c} AS VARCHAR) AS value FROM prepared" for i, c in enumerate(FEATURES)
+    )
+    names = ", ".join(f"'{c}'" for c in FEATURES)
+    return with_prepared(
+        f"""
+, st AS (
+  {stacked}
+), counted AS (
+  SELECT slot, value, count(*) AS n FROM st WHERE value IS NOT NULL GROUP BY slot, value
+)
+SELECT [{names}][slot + 1] AS feature, slot::INT AS slot, value,
+       (row_number() OVER (PARTITION BY slot ORDER BY n DESC, value) - 1)::INT AS idx, n::BIGINT AS n
+FROM counted
+"""
+    )
+
+
+# Reference SQL (DuckDB dialect) for the vocabulary and its decoding table.
+CATEGORY_VOCABULARY_SQL = _vocabulary_sql()
+DECODE_CATEGORY_INDICES_SQL = f"""
+WITH v AS ({CATEGORY_VOCABULARY_SQL})
+SELECT feature, idx, value FROM v
+UNION ALL
+SELECT feature, count(*)::INT AS idx, '{UNKNOWN_LABEL}' AS value FROM v GROUP BY feature
+"""

@@ -85,3 +85,46 @@ def fill_scenario_features(scenarios: DataFrame) -> DataFrame:
 def labelled_records(persons: DataFrame) -> DataFrame:
     """Distinct records with their ``FATALITY_BIN`` label, all record columns kept."""
     return distinct_records(persons).withColumn("FATALITY_BIN", fatality_label("NUMB_FATAL_INJR"))
+
+
+# Reference SQL (DuckDB dialect) for the prepared records, over a view named
+# crash_persons; other reports build on it as a CTE named ``prepared``.
+PREPARED_RECORDS_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT * EXCLUDE (CRASH_STATUS, X, Y, AADT, STREETNAME, POLC_AGNCY_TYPE_DESCR, CRASH_RPT_IDS, RMV_DOC_IDS)
+  FROM crash_persons
+), parts AS (
+  SELECT *, string_split(CRASH_DATETIME, '/') AS dt, string_split(string_split(CRASH_DATETIME, '/')[3], ' ') AS yt
+  FROM rec
+)
+SELECT CRASH_NUMB, PERS_NUMB, DISTRICT_NUM,
+  coalesce(LCLTY_NAME, 'NA') AS LCLTY_NAME,
+  coalesce(OWNER_ADDR_CITY_TOWN, 'NA') AS OWNER_ADDR_CITY_TOWN,
+  coalesce(OWNER_ADDR_STATE, 'NA') AS OWNER_ADDR_STATE,
+  coalesce(VEHC_REG_STATE, 'NA') AS VEHC_REG_STATE,
+  coalesce(WEATH_COND_DESCR, 'NA') AS WEATH_COND_DESCR,
+  coalesce(ROAD_SURF_COND_DESCR, 'NA') AS ROAD_SURF_COND_DESCR,
+  coalesce(FIRST_HRMF_EVENT_DESCR, 'NA') AS FIRST_HRMF_EVENT_DESCR,
+  coalesce(VEHC_CONFG_DESCR, 'NA') AS VEHC_CONFG_DESCR,
+  coalesce(AGE_DRVR_YNGST, 'NA') AS AGE_DRVR_YNGST,
+  coalesce(AGE_DRVR_OLDEST, 'NA') AS AGE_DRVR_OLDEST,
+  coalesce(DRIVER_DISTRACTED_TYPE_DESCR, 'NA') AS DRIVER_DISTRACTED_TYPE_DESCR,
+  coalesce(DRVR_LCN_STATE, 'NA') AS DRVR_LCN_STATE,
+  coalesce(DRUG_SUSPD_TYPE_DESCR, 'NA') AS DRUG_SUSPD_TYPE_DESCR,
+  coalesce(ALC_SUSPD_TYPE_DESCR, 'NA') AS ALC_SUSPD_TYPE_DESCR,
+  translate(regexp_replace(split_part(coalesce(DRVR_CNTRB_CIRC_CL, 'D1:()'), '/', 1),
+            '[D1:]*[D2:]*[D3:]*[D4:]', '', 'g'), '()', '') AS First_DRVR_CNTRB_CIRC_CL,
+  coalesce(dt[1], 'NA') AS CRASH_MONTH,
+  coalesce(dt[2], 'NA') AS CRASH_DAY,
+  coalesce(yt[1], 'NA') AS CRASH_YEAR,
+  coalesce(string_split(yt[2], ':')[1], 'NA') AS CRASH_HOUR,
+  coalesce(MANR_COLL_DESCR, 'NA') AS MANR_COLL_DESCR,
+  DRIVER_AGE,
+  CASE WHEN NUMB_FATAL_INJR = 0 THEN 0 ELSE 1 END AS FATALITY_BIN
+FROM parts
+"""
+
+
+def with_prepared(sql: str) -> str:
+    """Prefix a query over ``prepared`` with the prepared-records CTE."""
+    return f"WITH prepared AS ({PREPARED_RECORDS_SQL})\n{sql}"

@@ -138,3 +138,42 @@ def fatality_labels(persons: DataFrame) -> DataFrame:
         fatality_label("NUMB_FATAL_INJR").alias("label_default"),
         fatality_label_strict("NUMB_FATAL_INJR").alias("label_strict"),
     )
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------
+
+_UNUSED_SQL = "CRASH_STATUS, X, Y, AADT, STREETNAME, POLC_AGNCY_TYPE_DESCR, CRASH_RPT_IDS, RMV_DOC_IDS"
+
+FATALITY_LABELS_SQL = """
+SELECT NUMB_FATAL_INJR, count(*) AS records,
+       CASE WHEN NUMB_FATAL_INJR = 0 THEN 0 ELSE 1 END AS label_default,
+       CASE WHEN NUMB_FATAL_INJR = 0 THEN 0 WHEN NUMB_FATAL_INJR > 0 THEN 1 END AS label_strict
+FROM crash_persons GROUP BY NUMB_FATAL_INJR
+"""
+
+DUPLICATE_REPORT_SQL = f"""
+WITH raw AS (SELECT CRASH_NUMB, PERS_NUMB, count(*) AS raw_rows FROM crash_persons GROUP BY 1, 2),
+full_rows AS (SELECT CRASH_NUMB, PERS_NUMB, count(*) AS n FROM (SELECT DISTINCT * FROM crash_persons) GROUP BY 1, 2),
+ver AS (SELECT CRASH_NUMB, PERS_NUMB, count(*) AS versions
+        FROM (SELECT DISTINCT * EXCLUDE ({_UNUSED_SQL}) FROM crash_persons) GROUP BY 1, 2)
+SELECT CRASH_NUMB, PERS_NUMB, raw_rows::BIGINT AS raw_rows, versions::BIGINT AS versions,
+       (raw_rows - full_rows.n)::BIGINT AS exact_copies
+FROM raw JOIN ver USING (CRASH_NUMB, PERS_NUMB) JOIN full_rows USING (CRASH_NUMB, PERS_NUMB)
+WHERE raw_rows > 1
+"""
+
+CRASH_LEVEL_LABELS_SQL = f"""
+WITH rec AS (
+  SELECT *, CASE WHEN NUMB_FATAL_INJR = 0 THEN 0 ELSE 1 END AS fb
+  FROM (SELECT DISTINCT * EXCLUDE ({_UNUSED_SQL}) FROM crash_persons)
+)
+SELECT CRASH_NUMB, count(DISTINCT PERS_NUMB)::BIGINT AS persons, count(*)::BIGINT AS records,
+       max(fb)::INT AS fatal, max(fb) <> min(fb) AS mixed
+FROM rec GROUP BY CRASH_NUMB
+"""
+
+SCENARIO_DEDUP_SQL = f"""
+SELECT SCENARIO_ID, min(SCENARIO_ID) OVER w AS canonical_id, count(*) OVER w AS group_size
+FROM crash_scenarios
+WINDOW w AS (PARTITION BY {', '.join(FEATURES)})
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crashrisk.functions.labels import fatal_share_aggs
 from crashrisk.functions.timestamps import crash_timestamp
+from crashrisk.operators.prepare import with_prepared
 
 
 def fatal_share_by(prepared: DataFrame, *keys: str) -> DataFrame:
@@ -93,3 +94,41 @@ def monthly_fatality_trend(records: DataFrame) -> DataFrame:
         .groupBy("month")
         .agg(*fatal_share_aggs())
     )
+
+
+def _rates_sql(*keys: str) -> str:
+    k = ", ".join(keys)
+    return with_prepared(
+        f"SELECT {k}, count(*) AS records, sum(FATALITY_BIN)::BIGINT AS fatal_records, "
+        f"sum(FATALITY_BIN) / count(*) AS fatal_share FROM prepared GROUP BY {k}"
+    )
+
+
+# Reference SQL (DuckDB dialect) for the reports above.
+AREA_CONDITION_RATES_SQL = _rates_sql("LCLTY_NAME", "WEATH_COND_DESCR", "ROAD_SURF_COND_DESCR")
+HOURLY_FATALITY_PROFILE_SQL = _rates_sql("CRASH_HOUR")
+DRIVER_FACTOR_FREQUENCIES_SQL = _rates_sql("First_DRVR_CNTRB_CIRC_CL")
+AGE_BAND_FATALITY_RATES_SQL = _rates_sql("AGE_DRVR_YNGST", "AGE_DRVR_OLDEST")
+IMPAIRMENT_FATALITY_RATES_SQL = _rates_sql("ALC_SUSPD_TYPE_DESCR", "DRUG_SUSPD_TYPE_DESCR")
+VEHICLE_CONFIG_FATALITY_RATES_SQL = _rates_sql("VEHC_CONFG_DESCR", "FIRST_HRMF_EVENT_DESCR")
+
+LOCALITY_RISK_RANKING_SQL = with_prepared(
+    """
+SELECT row_number() OVER (ORDER BY fatal_share DESC, records DESC, LCLTY_NAME)::INT AS rank, *
+FROM (
+  SELECT LCLTY_NAME, count(*) AS records, sum(FATALITY_BIN)::BIGINT AS fatal_records,
+         sum(FATALITY_BIN) / count(*) AS fatal_share
+  FROM prepared GROUP BY LCLTY_NAME HAVING count(*) >= 500
+)
+ORDER BY rank LIMIT 10
+"""
+)
+
+DISTRICT_CONDITION_ROLLUP_SQL = with_prepared(
+    """
+SELECT CASE grouping(DISTRICT_NUM, WEATH_COND_DESCR) WHEN 0 THEN 'district_weather' WHEN 1 THEN 'district' ELSE 'all' END AS level,
+       DISTRICT_NUM, WEATH_COND_DESCR, count(*) AS records, sum(FATALITY_BIN)::BIGINT AS fatal_records,
+       sum(FATALITY_BIN) / count(*) AS fatal_share
+FROM prepared GROUP BY ROLLUP (DISTRICT_NUM, WEATH_COND_DESCR)
+"""
+)

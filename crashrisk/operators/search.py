@@ -185,6 +185,11 @@ def _criterion_gram(crit: Column) -> Column:
     return F.struct(k.alias("k"), F.substring(longest, 1, _GRAM).alias("g"))
 
 
+def _gram_at(value: Column, k: int):
+    """A one-argument lambda (position -> k-gram) for ``transform``."""
+    return lambda i: F.struct(F.lit(k).alias("k"), F.substring(value, i, F.lit(k)).alias("g"))
+
+
 def _value_grams(value: Column) -> Column:
     """Every substring of length 1 to 3 of a value, plus the empty key."""
     n = F.length(value)
@@ -193,10 +198,7 @@ def _value_grams(value: Column) -> Column:
         arrays.append(
             F.when(
                 n >= k,
-                F.transform(
-                    F.sequence(F.lit(1), n - k + 1),
-                    lambda i, k=k: F.struct(F.lit(k).alias("k"), F.substring(value, i, k).alias("g")),
-                ),
+                F.transform(F.sequence(F.lit(1), n - k + 1), _gram_at(value, k)),
             ).otherwise(F.array().cast("array<struct<k:int,g:string>>"))
         )
     return F.array_distinct(F.flatten(F.array(*arrays)))
@@ -305,3 +307,58 @@ def record_counts(persons: DataFrame, **criteria) -> DataFrame:
         F.count_if(pred).cast("bigint").alias("search_records"),
         F.count_distinct(F.when(pred, F.struct(*SEARCH_COLUMNS))).cast("bigint").alias("search_rows"),
     )
+
+
+# --- reference SQL (DuckDB dialect, where LIKE has no escape character) ----------------------
+
+_RECORDS_SQL = (
+    "SELECT DISTINCT * EXCLUDE (CRASH_STATUS, X, Y, AADT, STREETNAME, POLC_AGNCY_TYPE_DESCR, CRASH_RPT_IDS, RMV_DOC_IDS) "
+    "FROM crash_persons"
+)
+_SEARCH_COLS_SQL = ", ".join(SEARCH_COLUMNS)
+_EXAMPLE_PREDICATE_SQL = (
+    "LCLTY_NAME LIKE '%HARBORVIEW%' AND CAST(DRIVER_AGE AS VARCHAR) LIKE '%58%' "
+    "AND WEATH_COND_DESCR LIKE '%Clear%' AND ROAD_SURF_COND_DESCR LIKE '%Dry%'"
+)
+
+SUBSTRING_FILTER_SQL = "SELECT * FROM crash_persons WHERE LCLTY_NAME LIKE '%HARBOR%'"
+
+SEARCH_CRASHES_SQL = f"SELECT DISTINCT {_SEARCH_COLS_SQL} FROM ({_RECORDS_SQL}) WHERE {_EXAMPLE_PREDICATE_SQL}"
+
+PREVIEW_MATCHES_SQL = f"""
+SELECT row_number() OVER (ORDER BY {', '.join(c + ' ASC NULLS FIRST' for c in SEARCH_COLUMNS)})::INT AS rank, *
+FROM ({SEARCH_CRASHES_SQL})
+ORDER BY rank LIMIT 20
+"""
+
+RECORD_COUNTS_SQL = f"""
+WITH rec AS ({_RECORDS_SQL}), m AS (SELECT * FROM rec WHERE {_EXAMPLE_PREDICATE_SQL})
+SELECT (SELECT count(*) FROM crash_persons)::BIGINT AS raw_rows,
+       (SELECT count(*) FROM rec)::BIGINT AS distinct_records,
+       (SELECT count(*) FROM m)::BIGINT AS search_records,
+       (SELECT count(*) FROM (SELECT DISTINCT {_SEARCH_COLS_SQL} FROM m))::BIGINT AS search_rows
+"""
+
+BATCH_SEARCH_COUNTS_SQL = f"""
+WITH rec AS ({_RECORDS_SQL}),
+req AS (
+  SELECT SEARCH_ID, LOCALITY, CASE WHEN AGE > 0 THEN CAST(AGE AS VARCHAR) END AS AGE, VEHICLE, WEATHER, ROAD
+  FROM crash_searches
+),
+m AS (
+  SELECT r.SEARCH_ID, c.*
+  FROM req r JOIN rec c ON
+        (r.LOCALITY IS NULL OR c.LCLTY_NAME LIKE '%' || r.LOCALITY || '%')
+    AND (r.AGE IS NULL OR CAST(c.DRIVER_AGE AS VARCHAR) LIKE '%' || r.AGE || '%')
+    AND (r.VEHICLE IS NULL OR c.VEHC_CONFIG_CL LIKE '%' || r.VEHICLE || '%')
+    AND (r.WEATHER IS NULL OR c.WEATH_COND_DESCR LIKE '%' || r.WEATHER || '%')
+    AND (r.ROAD IS NULL OR c.ROAD_SURF_COND_DESCR LIKE '%' || r.ROAD || '%')
+),
+agg AS (
+  SELECT SEARCH_ID, count(*) AS matched_records, count(DISTINCT row({_SEARCH_COLS_SQL})) AS matched_rows
+  FROM m GROUP BY SEARCH_ID
+)
+SELECT r.SEARCH_ID, coalesce(a.matched_records, 0)::BIGINT AS matched_records,
+       coalesce(a.matched_rows, 0)::BIGINT AS matched_rows
+FROM crash_searches r LEFT JOIN agg a USING (SEARCH_ID)
+"""
