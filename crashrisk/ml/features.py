@@ -12,6 +12,7 @@ equal to the vocabulary's size.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,25 +22,25 @@ from crashrisk.schema import FEATURES, INDEX_COLUMNS
 UNKNOWN_LABEL = "__unknown"
 
 
-def stacked_features(prepared: DataFrame) -> DataFrame:
-    """(slot, value) for every feature of every row; DISTRICT_NUM as decimal text."""
+def stacked_features(prepared: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """(slot, value) for every feature of every row; numbers as decimal text."""
     pairs = F.array(
-        *[F.struct(F.lit(i).alias("slot"), F.col(c).cast("string").alias("value")) for i, c in enumerate(FEATURES)]
+        *[F.struct(F.lit(i).alias("slot"), F.col(c).cast("string").alias("value")) for i, c in enumerate(features)]
     )
     return prepared.select(F.inline(pairs))
 
 
-def vocabulary_table(prepared: DataFrame) -> DataFrame:
+def vocabulary_table(prepared: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row per feature and distinct non-null value: feature, slot, value, idx, n."""
     counts = (
-        stacked_features(prepared)
+        stacked_features(prepared, features)
         .where(F.col("value").isNotNull())
         .groupBy("slot", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     # One window partition per feature, holding that feature's distinct values only.
     w = Window.partitionBy("slot").orderBy(F.col("n").desc(), F.col("value").asc())
-    feature_name = F.element_at(F.array(*[F.lit(c) for c in FEATURES]), F.col("slot") + 1)
+    feature_name = F.element_at(F.array(*[F.lit(c) for c in features]), F.col("slot") + 1)
     return counts.select(
         feature_name.alias("feature"),
         F.col("slot").cast("int").alias("slot"),
@@ -49,18 +50,24 @@ def vocabulary_table(prepared: DataFrame) -> DataFrame:
     )
 
 
-def indexer_from_vocabulary(vocabulary: DataFrame) -> StringIndexerModel:
-    """A ``StringIndexerModel`` for the 20 features from a vocabulary table.
+def indexer_from_vocabulary(vocabulary: DataFrame, features: list[str] = FEATURES) -> PipelineModel:
+    """One ``StringIndexerModel`` per feature, built from a vocabulary table.
 
     The vocabulary is model-sized (distinct values, not rows); it is the only
-    data that reaches the driver.
+    data that reaches the driver. Unseen values and nulls index to the
+    feature's vocabulary size. (One model per feature, because a single
+    multi-column model built from Python pads every label list to the
+    longest one, which would move each feature's unknown index.)
     """
     rows = vocabulary.select("slot", "idx", "value").collect()
-    labels: list[list[str]] = [[] for _ in FEATURES]
+    labels: list[list[str]] = [[] for _ in features]
     for r in sorted(rows, key=lambda r: (r["slot"], r["idx"])):
         labels[r["slot"]].append(r["value"])
-    return StringIndexerModel.from_arrays_of_labels(
-        labels, inputCols=FEATURES, outputCols=INDEX_COLUMNS, handleInvalid="keep"
+    return PipelineModel(
+        stages=[
+            StringIndexerModel.from_labels(lab, inputCol=c, outputCol=f"{c}_index", handleInvalid="keep")
+            for c, lab in zip(features, labels)
+        ]
     )
 
 
@@ -73,7 +80,7 @@ def with_string_features(df: DataFrame) -> DataFrame:
     return df.withColumn("DISTRICT_NUM", F.col("DISTRICT_NUM").cast("string"))
 
 
-def encode_rows(indexer: StringIndexerModel, df: DataFrame) -> DataFrame:
+def encode_rows(indexer: PipelineModel, df: DataFrame) -> DataFrame:
     """Adds the 20 ``<feature>_index`` columns and ``features`` as array<double>."""
     indexed = indexer.transform(with_string_features(df))
     return indexed.withColumn("features", F.array(*[F.col(c) for c in INDEX_COLUMNS]))

@@ -501,3 +501,10 @@ def export_cleaned_csv_job(spark, data_dir):
     path = job_dir(spark, "exports/cleaned_csv", input_signature(spark, persons_path(data_dir)))
     write_csv(_prepared(spark, data_dir), path)
     return read_csv(spark, path, PREPARED_SCHEMA)
+
+
+def exposure_adjusted_area_risk_job(spark, data_dir):
+    """Per locality: crash and fatal-crash rates per unit of traffic, beside the fatal share."""
+    from crashrisk.operators.exposure import exposure_adjusted_area_risk
+
+    return exposure_adjusted_area_risk(persons_in(spark, data_dir))
