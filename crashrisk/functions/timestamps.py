@@ -17,31 +17,57 @@ SHORT_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"  # M/D/YY, midnight
 ISO_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"  # YYYY-MM-DD HH:MM
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` (a Column -> Column function).
+
+    Column expressions are trees, so using a sub-expression several times
+    copies it; binding it to a lambda variable computes it once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def crash_timestamp_parts(c: Column | str) -> Column:
     """Struct (y, m, d, h, mi) for text in an accepted shape, else null.
 
-    Values are not range-checked here; ``crash_timestamp`` rejects impossible ones.
+    One regular-expression test picks the shape; the numbers then come from a
+    single split on the separators, shared by every shape, so each row costs
+    a few pattern tests and one split. Values are not range-checked here;
+    ``crash_timestamp`` rejects impossible ones.
     """
-    text = F.trim(F.col(c) if isinstance(c, str) else c)
 
-    def g(pattern: str, i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int")
+    def from_text(text: Column) -> Column:
+        return let(F.split(text, "[-/ :]"), lambda pieces: _shapes(text, pieces))
+
+    return let(F.trim(F.col(c) if isinstance(c, str) else c), from_text)
+
+
+def _shapes(text: Column, pieces: Column) -> Column:
+    def n(i: int) -> Column:
+        return F.get(pieces, i).try_cast("int")
 
     def parts(y: Column, m: Column, d: Column, h: Column, mi: Column) -> Column:
         return F.struct(y.alias("y"), m.alias("m"), d.alias("d"), h.alias("h"), mi.alias("mi"))
 
-    p = LONG_DATE_TIME_12H
-    hh = g(p, 4)
-    pm = F.upper(F.regexp_extract(text, p, 6)) == F.lit("PM")
     # 12-hour clock: 12 AM is midnight, 12 PM noon; hour 0 or above 12 is invalid.
+    hh = n(3)
+    pm = F.upper(F.get(pieces, 5)) == F.lit("PM")
     hour_24 = F.when((hh >= 1) & (hh <= 12), F.pmod(hh, F.lit(12)) + F.when(pm, 12).otherwise(0))
 
-    s, l, d, i = SHORT_DATE_TIME, LONG_DATE_TIME_12H, SHORT_DATE, ISO_DATE_TIME
     return (
-        F.when(text.rlike(s), parts(g(s, 3) + 2000, g(s, 1), g(s, 2), g(s, 4), g(s, 5)))
-        .when(text.rlike(l), parts(g(l, 3), g(l, 1), g(l, 2), hour_24, g(l, 5)))
-        .when(text.rlike(d), parts(g(d, 3) + 2000, g(d, 1), g(d, 2), F.lit(0), F.lit(0)))
-        .when(text.rlike(i), parts(g(i, 1), g(i, 2), g(i, 3), g(i, 4), g(i, 5)))
+        F.when(text.rlike(SHORT_DATE_TIME), parts(n(2) + 2000, n(0), n(1), n(3), n(4)))
+        .when(text.rlike(LONG_DATE_TIME_12H), parts(n(2), n(0), n(1), hour_24, n(4)))
+        .when(text.rlike(SHORT_DATE), parts(n(2) + 2000, n(0), n(1), F.lit(0), F.lit(0)))
+        .when(text.rlike(ISO_DATE_TIME), parts(n(0), n(1), n(2), n(3), n(4)))
+    )
+
+
+def days_in_month(y: Column, m: Column) -> Column:
+    """Days of month ``m`` (1-12) in year ``y``, by the Gregorian leap-year rule."""
+    leap = ((F.pmod(y, F.lit(4)) == 0) & (F.pmod(y, F.lit(100)) != 0)) | (F.pmod(y, F.lit(400)) == 0)
+    return (
+        F.when(m.isin(4, 6, 9, 11), F.lit(30))
+        .when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .otherwise(F.lit(31))
     )
 
 
@@ -49,26 +75,31 @@ def crash_timestamp(c: Column | str) -> Column:
     """Wall-clock crash time (timestamp without time zone), or null.
 
     '12/10/20 11:05' and '12/10/2020 11:05 AM' both give 2020-12-10 11:05:00;
-    month or day 0, 31 April, hour 24 or minute 60 give null.
+    month or day 0, 31 April, hour 24 or minute 60 give null. Ranges are
+    checked with arithmetic before the timestamp is built, so invalid text
+    costs no exception handling.
     """
-    p = crash_timestamp_parts(c)
-    return F.try_make_timestamp_ntz(p["y"], p["m"], p["d"], p["h"], p["mi"], F.lit(0))
+
+    def build(p: Column) -> Column:
+        y, m, d, h, mi = p["y"], p["m"], p["d"], p["h"], p["mi"]
+        valid = m.between(1, 12) & (d >= 1) & (d <= days_in_month(y, m)) & h.between(0, 23) & mi.between(0, 59)
+        return F.when(F.coalesce(valid, F.lit(False)), F.make_timestamp_ntz(y, m, d, h, mi, F.lit(0)))
+
+    return let(crash_timestamp_parts(c), build)
+
+
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def utc_micros(wall_clock: Column) -> Column:
     """Microseconds since the epoch of a wall-clock time read as UTC.
 
-    Independent of the session time zone, so delays computed from it do not
-    change with the cluster's settings.
+    A difference of two wall-clock times, so it involves no time zone and does
+    not change with the session's settings.
     """
-    return F.unix_micros(
-        F.make_timestamp(
-            F.year(wall_clock),
-            F.month(wall_clock),
-            F.dayofmonth(wall_clock),
-            F.hour(wall_clock),
-            F.minute(wall_clock),
-            F.second(wall_clock),
-            F.lit("UTC"),
-        )
-    )
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), wall_clock)
+
+
+def delay_micros(received: Column, wall_clock: Column) -> Column:
+    """``received`` (an instant) minus ``wall_clock`` read as UTC, in microseconds."""
+    return F.unix_micros(received) - utc_micros(wall_clock)

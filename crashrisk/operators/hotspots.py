@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KMEANS_SEED = 20
+MAX_ITERATIONS = 1000
 MAX_REFINEMENTS = 50
 CENTRE_TOLERANCE = 1e-9
 
@@ -48,19 +49,29 @@ def _means(points: DataFrame, centres) -> dict[int, tuple[float, float]]:
 
 
 def stable_centres(points: DataFrame, k: int, seed: int = KMEANS_SEED) -> list[tuple[float, float]]:
-    """k centres at which Lloyd's iteration is a fixed point, none empty."""
-    vec = VectorAssembler(inputCols=["LAT", "LON"], outputCol="xy").transform(points)
-    for attempt in range(5):
-        model = KMeans(k=k, seed=seed + attempt, maxIter=100, tol=0.0, featuresCol="xy").fit(vec)
-        centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-        for _ in range(MAX_REFINEMENTS):
-            means = _means(points, centres)
-            if len(means) < k:
-                break
-            moved = max(abs(means[i][0] - centres[i][0]) + abs(means[i][1] - centres[i][1]) for i in range(k))
-            centres = [means[i] for i in range(k)]
-            if moved <= CENTRE_TOLERANCE:
-                return centres
+    """k centres at which Lloyd's iteration is a fixed point, none empty.
+
+    ``KMeans`` runs with tolerance 0, so it stops only when no centre moves;
+    one exact pass then confirms the fixed point (every centre is the mean of
+    the points nearest to it, ties to the lower id) and, if rounding in the
+    fitted distances left it short, a few more Lloyd passes finish the job.
+    """
+    vec = VectorAssembler(inputCols=["LAT", "LON"], outputCol="xy").transform(points).select("xy")
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for attempt in range(5):
+            model = KMeans(k=k, seed=seed + attempt, maxIter=MAX_ITERATIONS, tol=0.0, featuresCol="xy").fit(vec)
+            centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+            for _ in range(MAX_REFINEMENTS):
+                means = _means(points, centres)
+                if len(means) < k:
+                    break
+                moved = max(abs(means[i][0] - centres[i][0]) + abs(means[i][1] - centres[i][1]) for i in range(k))
+                centres = [means[i] for i in range(k)]
+                if moved <= CENTRE_TOLERANCE:
+                    return centres
+    finally:
+        vec.unpersist()
     raise RuntimeError(f"no stable {k}-means solution found; are there at least {k} distinct locations?")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashrisk.functions.labels import fatality_label, fatality_label_strict
-from crashrisk.functions.timestamps import crash_timestamp, utc_micros
+from crashrisk.functions.timestamps import crash_timestamp, delay_micros
 from crashrisk.operators.prepare import drop_unused_columns
 from crashrisk.schema import FEATURES
 
@@ -119,9 +119,10 @@ def late_report_summary(persons: DataFrame) -> DataFrame:
     Both times are read as UTC wall-clock times; rows without a parsable crash
     time are left out.
     """
-    ts = crash_timestamp("CRASH_DATETIME")
-    delay = F.unix_micros(F.col("RPT_RECEIVED_TS")) - utc_micros(ts)
-    rows = persons.select(F.year(ts).alias("year"), delay.alias("delay")).where(F.col("year").isNotNull())
+    parsed = persons.select(crash_timestamp("CRASH_DATETIME").alias("ts"), "RPT_RECEIVED_TS").where(
+        F.col("ts").isNotNull()
+    )
+    rows = parsed.select(F.year("ts").alias("year"), delay_micros(F.col("RPT_RECEIVED_TS"), F.col("ts")).alias("delay"))
     return rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("delay") > 30 * DAY_MICROS).cast("bigint").alias("late_30d"),

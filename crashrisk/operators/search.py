@@ -28,6 +28,7 @@ from crashrisk.functions.text import clean_vehicle_entry, fold_case, vehicle_ent
 from crashrisk.operators.joins import broadcast_if_small
 from crashrisk.operators.prepare import distinct_records, drop_unused_columns
 from crashrisk.schema import CRITERION_COLUMNS, SEARCH_COLUMNS
+from crashrisk.workspace import materialize
 
 
 # --- the original substring rule -------------------------------------------------
@@ -235,11 +236,12 @@ def batch_search_counts(persons: DataFrame, requests: DataFrame) -> DataFrame:
     drive = reduce(
         lambda acc, n: acc.when(F.col(n).isNotNull(), F.lit(n)), names[1:], F.when(F.col(names[0]).isNotNull(), F.lit(names[0]))
     )
-    q = q.withColumn("drive", drive)
+    # Both are read by several joins, size checks and counts below.
+    q = materialize(q.withColumn("drive", drive))
 
     group_cols = list(dict.fromkeys(SEARCH_COLUMNS + ["DRIVER_AGE", "VEHC_CONFIG_CL"]))
     records = distinct_records(persons).withColumn("DRIVER_AGE_TEXT", F.col("DRIVER_AGE").cast("string"))
-    groups = records.groupBy(*group_cols, "DRIVER_AGE_TEXT").agg(F.count(F.lit(1)).alias("n"))
+    groups = materialize(records.groupBy(*group_cols, "DRIVER_AGE_TEXT").agg(F.count(F.lit(1)).alias("n")))
 
     def match_all(qdf: DataFrame) -> Column:
         conds = []

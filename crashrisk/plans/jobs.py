@@ -44,7 +44,8 @@ from crashrisk.workspace import input_signature, job_dir
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_records(persons_in(spark, data_dir))
+    """Prepared records of the folder's crash table, shared by every job of the same input."""
+    return prepared_table(spark, data_dir)
 
 
 # --- preparation and extraction ---------------------------------------------------
@@ -52,9 +53,7 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prepared table for the folder's crash table and return it read back."""
-    path = job_dir(spark, "prepared", input_signature(spark, persons_path(data_dir)))
-    write_prepared(_prepared(spark, data_dir), path)
-    return spark.read.schema(PREPARED_SCHEMA).parquet(path)
+    return prepared_table(spark, data_dir, refresh=True)
 
 
 def parse_crash_timestamp_job(spark, data_dir):
@@ -174,8 +173,7 @@ def approx_driver_age_quantiles_job(spark, data_dir):
 
 
 def stratified_sample_by_locality_job(spark, data_dir, fraction: float = 0.1):
-    keyed = prepare_records(persons_in(spark, data_dir), keep_record_key=True)
-    return stratified_sample(keyed, fraction)
+    return stratified_sample(prepared_table(spark, data_dir, with_key=True), fraction)
 
 
 def holdout_split_job(spark, data_dir):
@@ -254,7 +252,7 @@ def category_vocabulary_job(spark, data_dir):
 
 
 def vocabulary_from_training_rows_job(spark, data_dir):
-    split = holdout_split(prepared_table(spark, data_dir))
+    split = holdout_split(_prepared(spark, data_dir))
     return vocabulary_table(split.filter(~F.col("is_test")))
 
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashrisk.ml.features import feature_assembler, indexer_from_vocabulary, vocabulary_table, with_string_features
 from crashrisk.ml.model import fit_naive_bayes
@@ -29,13 +30,23 @@ def write_prepared(prepared: DataFrame, path: str) -> None:
     prepared.write.mode("overwrite").parquet(path)
 
 
-def prepared_table(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
-    """The prepared records of ``data_dir``'s crash table, written once and read back."""
+_KEYED_SCHEMA = T.StructType([*PREPARED_SCHEMA.fields, T.StructField("record_key", T.LongType(), True)])
+
+
+def prepared_table(spark: SparkSession, data_dir: str, refresh: bool = False, with_key: bool = False) -> DataFrame:
+    """The prepared records of ``data_dir``'s crash table, written once per input and read back.
+
+    The table is keyed by a signature of the input files, so every report,
+    sample and model of the same input shares one de-duplication instead of
+    repeating the wide shuffle. It also stores each row's ``record_key``
+    (returned with ``with_key``) for unbiased sampling.
+    """
     src = persons_path(data_dir)
     path = job_dir(spark, "prepared", input_signature(spark, src))
     if refresh or not path_exists(spark, f"{path}/_SUCCESS"):
-        write_prepared(prepare_records(read_persons(spark, src)), path)
-    return spark.read.schema(PREPARED_SCHEMA).parquet(path)
+        write_prepared(prepare_records(read_persons(spark, src), keep_record_key=True), path)
+    table = spark.read.schema(_KEYED_SCHEMA).parquet(path)
+    return table if with_key else table.drop("record_key")
 
 
 def labelled_for_training(df: DataFrame) -> DataFrame:

@@ -16,9 +16,21 @@ def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large export arrives as many files and splits, and this is a no-op. A
+    small file written as one row group reads as a single task; a round-robin
+    repartition then lets every core work on the row-level expressions that
+    follow (date parsing, text extraction) at the cost of one small shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_persons(spark: SparkSession, path: str) -> DataFrame:
     """Person-level crash rows from a Parquet file or folder, declared schema."""
-    return spark.read.schema(PERSON_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(PERSON_SCHEMA).parquet(path))
 
 
 def read_scenarios(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashrisk.functions.labels import fatality_label
-from crashrisk.functions.timestamps import crash_timestamp, utc_micros
+from crashrisk.functions.timestamps import crash_timestamp, delay_micros
 from crashrisk.operators.prepare import drop_unused_columns
 from crashrisk.schema import MISSING, PERSON_SCHEMA
 
@@ -106,13 +106,13 @@ def weekly_timely_counts(stream: DataFrame, late_after_days: int = LATE_AFTER_DA
     without a crash time are dropped before de-duplication. The rule depends
     only on the row, so the result does not depend on batching or order.
     """
-    ts = crash_timestamp("CRASH_DATETIME")
-    delay = F.unix_micros(F.col("RPT_RECEIVED_TS")) - utc_micros(ts)
-    timely = stream.where(ts.isNotNull() & (delay <= late_after_days * _DAY_MICROS))
+    with_ts = stream.withColumn("_crash_ts", crash_timestamp("CRASH_DATETIME"))
+    delay = delay_micros(F.col("RPT_RECEIVED_TS"), F.col("_crash_ts"))
+    timely = with_ts.where(F.col("_crash_ts").isNotNull() & (delay <= late_after_days * _DAY_MICROS))
     records = distinct_record_stream(timely)
     return (
         records.select(
-            F.date_trunc("week", crash_timestamp("CRASH_DATETIME")).cast("date").alias("week"),
+            F.date_trunc("week", F.col("_crash_ts")).cast("date").alias("week"),
             F.coalesce(F.col("LCLTY_NAME"), F.lit(MISSING)).alias("LCLTY_NAME"),
             fatality_label("NUMB_FATAL_INJR").alias("FATALITY_BIN"),
         )

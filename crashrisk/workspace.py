@@ -73,3 +73,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def materialize(df):
+    """``df.checkpoint()`` into the shared checkpoint folder: written once, lineage cut.
+
+    Used for small intermediate tables that several later jobs read (a
+    quantile pass, a size check, a join), so none of them recomputes the
+    upstream shuffles, and a lost executor never sends Spark back to the source.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,7 +17,7 @@ from crashrisk.streaming.person_stream import (
     weekly_timely_counts,
 )
 from crashrisk.functions.labels import fatality_label
-from crashrisk.functions.timestamps import crash_timestamp, utc_micros
+from crashrisk.functions.timestamps import crash_timestamp, delay_micros
 from crashrisk.sources.tables import persons_in
 
 PARTS = 4
@@ -93,7 +93,7 @@ def test_weekly_counts_leave_out_late_rows(spark, odd_dir):
     run_aggregate(weekly_timely_counts(person_stream(spark, f"{folder}/in")), f"{folder}/table", f"{folder}/ck")
     got = spark.read.parquet(f"{folder}/table")
     ts = crash_timestamp("CRASH_DATETIME")
-    delay = F.unix_micros(F.col("RPT_RECEIVED_TS")) - utc_micros(ts)
+    delay = delay_micros(F.col("RPT_RECEIVED_TS"), ts)
     timely = persons.where(ts.isNotNull() & (delay <= 30 * 86_400 * 1_000_000))
     expected = (
         distinct_records(timely)
