@@ -12,7 +12,7 @@ equal to the vocabulary's size.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark import SparkContext
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,25 +50,32 @@ def vocabulary_table(prepared: DataFrame, features: list[str] = FEATURES) -> Dat
     )
 
 
-def indexer_from_vocabulary(vocabulary: DataFrame, features: list[str] = FEATURES) -> PipelineModel:
-    """One ``StringIndexerModel`` per feature, built from a vocabulary table.
+def indexer_from_vocabulary(vocabulary: DataFrame, features: list[str] = FEATURES) -> StringIndexerModel:
+    """A multi-column ``StringIndexerModel`` for the features, from a vocabulary table.
 
     The vocabulary is model-sized (distinct values, not rows); it is the only
-    data that reaches the driver. Unseen values and nulls index to the
-    feature's vocabulary size. (One model per feature, because a single
-    multi-column model built from Python pads every label list to the
-    longest one, which would move each feature's unknown index.)
+    data that reaches the driver. Unseen values and nulls index to each
+    feature's own vocabulary size. The label lists are handed to the JVM as a
+    jagged array: ``from_arrays_of_labels`` would pad them to one length,
+    which would move every shorter feature's unknown index.
     """
     rows = vocabulary.select("slot", "idx", "value").collect()
     labels: list[list[str]] = [[] for _ in features]
     for r in sorted(rows, key=lambda r: (r["slot"], r["idx"])):
         labels[r["slot"]].append(r["value"])
-    return PipelineModel(
-        stages=[
-            StringIndexerModel.from_labels(lab, inputCol=c, outputCol=f"{c}_index", handleInvalid="keep")
-            for c, lab in zip(features, labels)
-        ]
-    )
+    sc = SparkContext._active_spark_context
+    gateway, jvm = sc._gateway, sc._jvm
+    outer = gateway.new_array(jvm.java.lang.String, len(labels), 0)
+    for i, lab in enumerate(labels):
+        inner = gateway.new_array(jvm.java.lang.String, len(lab))
+        for j, v in enumerate(lab):
+            inner[j] = v
+        outer[i] = inner
+    java_model = jvm.org.apache.spark.ml.feature.StringIndexerModel(outer)
+    model = StringIndexerModel(java_model)
+    model._resetUid(java_model.uid())
+    model._transfer_params_from_java()
+    return model.setInputCols(features).setOutputCols([f"{c}_index" for c in features]).setHandleInvalid("keep")
 
 
 def feature_assembler() -> VectorAssembler:
@@ -80,7 +87,7 @@ def with_string_features(df: DataFrame) -> DataFrame:
     return df.withColumn("DISTRICT_NUM", F.col("DISTRICT_NUM").cast("string"))
 
 
-def encode_rows(indexer: PipelineModel, df: DataFrame) -> DataFrame:
+def encode_rows(indexer: StringIndexerModel, df: DataFrame) -> DataFrame:
     """Adds the 20 ``<feature>_index`` columns and ``features`` as array<double>."""
     indexed = indexer.transform(with_string_features(df))
     return indexed.withColumn("features", F.array(*[F.col(c) for c in INDEX_COLUMNS]))

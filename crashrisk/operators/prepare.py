@@ -59,18 +59,20 @@ def prepare_columns() -> list[Column]:
     return out
 
 
-def prepare_records(persons: DataFrame, keep_record_key: bool = False) -> DataFrame:
+def prepare_records(persons: DataFrame, keep_record_key: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Distinct, labelled records with the 20 model features, 'NA' for missing text.
 
     One row per distinct record; two records that differ only in columns the
     model does not use give two equal rows. DISTRICT_NUM and DRIVER_AGE keep
     their nulls. With ``keep_record_key`` a ``record_key`` column identifies
-    the distinct record each row came from (for sampling without bias).
+    the distinct record each row came from (for sampling without bias);
+    ``carry`` names raw record columns to keep alongside, unchanged.
     """
     records = distinct_records(persons)
     cols = prepare_columns()
     if keep_record_key:
         cols.append(record_key(records).alias("record_key"))
+    cols.extend(F.col(c).alias(f"raw_{c}") for c in carry)
     return records.select(*cols)
 
 

@@ -81,13 +81,14 @@ def district_condition_rollup(prepared: DataFrame) -> DataFrame:
     )
 
 
-def monthly_fatality_trend(records: DataFrame) -> DataFrame:
+def monthly_fatality_trend(records: DataFrame, datetime_col: str = "CRASH_DATETIME") -> DataFrame:
     """Records and fatal records per calendar month of the parsed crash time.
 
-    ``records`` are prepared records that still carry ``CRASH_DATETIME``;
-    rows whose text does not parse are left out.
+    ``records`` are labelled distinct records that carry the raw crash
+    date-time text in ``datetime_col``; rows whose text does not parse are
+    left out.
     """
-    ts = crash_timestamp("CRASH_DATETIME")
+    ts = crash_timestamp(datetime_col)
     return (
         records.select(F.date_trunc("month", ts).cast("date").alias("month"), "FATALITY_BIN")
         .where(F.col("month").isNotNull())

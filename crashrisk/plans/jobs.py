@@ -32,12 +32,11 @@ from crashrisk.operators.prepare import (
     distinct_records,
     drop_unused_columns,
     fill_scenario_features,
-    labelled_records,
     prepare_columns,
     prepare_records,
 )
 from crashrisk.operators.sampling import fold_of, holdout_split, stratified_sample
-from crashrisk.plans.model_store import fatality_model, labelled_for_training, prepared_table, write_prepared
+from crashrisk.plans.model_store import fatality_model, labelled_for_training, prepared_table
 from crashrisk.schema import EXAMPLE_SEARCH, FEATURES, INDEX_COLUMNS, MISSING, PREPARED_SCHEMA, REFERENCE_SCENARIO
 from crashrisk.sources.tables import persons_in, persons_path, scenarios_in, search_requests_in
 from crashrisk.workspace import input_signature, job_dir
@@ -135,11 +134,13 @@ def district_condition_rollup_job(spark, data_dir):
 
 
 def monthly_fatality_trend_job(spark, data_dir):
-    return reports.monthly_fatality_trend(labelled_records(persons_in(spark, data_dir)))
+    prepared = prepared_table(spark, data_dir, with_datetime=True)
+    return reports.monthly_fatality_trend(prepared, "raw_CRASH_DATETIME")
 
 
 def crash_level_labels_job(spark, data_dir):
-    return quality.crash_level_labels(labelled_records(persons_in(spark, data_dir)))
+    # One prepared row per distinct record, with its label.
+    return quality.crash_level_labels(_prepared(spark, data_dir))
 
 
 def late_report_summary_job(spark, data_dir):

@@ -30,23 +30,35 @@ def write_prepared(prepared: DataFrame, path: str) -> None:
     prepared.write.mode("overwrite").parquet(path)
 
 
-_KEYED_SCHEMA = T.StructType([*PREPARED_SCHEMA.fields, T.StructField("record_key", T.LongType(), True)])
-
-
-def prepared_table(spark: SparkSession, data_dir: str, refresh: bool = False, with_key: bool = False) -> DataFrame:
+_STORED_SCHEMA = T.StructType(
+    [
+        *PREPARED_SCHEMA.fields,
+        T.StructField("record_key", T.LongType(), True),
+        T.StructField("raw_CRASH_DATETIME", T.StringType(), True),
+    ]
+)
+
+
+def prepared_table(
+    spark: SparkSession, data_dir: str, refresh: bool = False, with_key: bool = False, with_datetime: bool = False
+) -> DataFrame:
     """The prepared records of ``data_dir``'s crash table, written once per input and read back.
 
     The table is keyed by a signature of the input files, so every report,
     sample and model of the same input shares one de-duplication instead of
-    repeating the wide shuffle. It also stores each row's ``record_key``
-    (returned with ``with_key``) for unbiased sampling.
+    repeating the wide shuffle. Beside the prepared columns it stores each
+    row's ``record_key`` (``with_key``), for unbiased sampling, and the raw
+    crash date-time text as ``raw_CRASH_DATETIME`` (``with_datetime``), for
+    reports on parsed crash times.
     """
     src = persons_path(data_dir)
     path = job_dir(spark, "prepared", input_signature(spark, src))
     if refresh or not path_exists(spark, f"{path}/_SUCCESS"):
-        write_prepared(prepare_records(read_persons(spark, src), keep_record_key=True), path)
-    table = spark.read.schema(_KEYED_SCHEMA).parquet(path)
-    return table if with_key else table.drop("record_key")
+        prepared = prepare_records(read_persons(spark, src), keep_record_key=True, carry=("CRASH_DATETIME",))
+        write_prepared(prepared, path)
+    table = spark.read.schema(_STORED_SCHEMA).parquet(path)
+    drop = [c for c, keep in (("record_key", with_key), ("raw_CRASH_DATETIME", with_datetime)) if not keep]
+    return table.drop(*drop)
 
 
 def labelled_for_training(df: DataFrame) -> DataFrame:
@@ -81,13 +93,26 @@ def fit_pipeline(prepared_split: DataFrame, vocabulary_rows: DataFrame | None =
     return PipelineModel(stages=[indexer, assembler, nb])
 
 
+# Pipelines already loaded in this process, by saved path.
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def fatality_model(spark: SparkSession, data_dir: str, refit: bool = False) -> FatalityModel:
-    """The model of ``data_dir``'s crash table: loaded if saved for these files, else fitted and saved."""
+    """The model of ``data_dir``'s crash table: reused if saved for these files, else fitted and saved.
+
+    A saved model is loaded once per process and kept, so a series of
+    scoring jobs over the same input pays for one load.
+    """
     sig = input_signature(spark, persons_path(data_dir))
     path = job_dir(spark, "fatality_model", sig)
     split = holdout_split(prepared_table(spark, data_dir))
-    if not refit and path_exists(spark, f"{path}/metadata"):
-        return FatalityModel(PipelineModel.load(path), split, path)
+    if not refit:
+        if path in _LOADED:
+            return FatalityModel(_LOADED[path], split, path)
+        if path_exists(spark, f"{path}/metadata"):
+            _LOADED[path] = PipelineModel.load(path)
+            return FatalityModel(_LOADED[path], split, path)
     pipeline = fit_pipeline(split)
     pipeline.write().overwrite().save(path)
+    _LOADED[path] = pipeline
     return FatalityModel(pipeline, split, path)

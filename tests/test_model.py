@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crashrisk.operators import approx, hotspots, quality
+from crashrisk.operators import hotspots
 from crashrisk.operators.exposure import exposure_adjusted_area_risk
 from crashrisk.operators.prepare import prepare_records
 from crashrisk.operators.sampling import stratified_sample
