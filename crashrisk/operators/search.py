@@ -219,31 +219,48 @@ def substring_match_pairs(criteria: DataFrame, values: DataFrame) -> DataFrame:
     return cand.filter(F.like(F.col("value"), like_contains_pattern_col(F.col("crit")))).select("crit", "value")
 
 
-def batch_search_counts(persons: DataFrame, requests: DataFrame) -> DataFrame:
+def batch_search_counts(persons: DataFrame, requests: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """For every stored request: matching distinct records and distinct projections.
 
-    Plan: equal criteria are searched once. Each distinct request is driven by
-    its first active criterion (locality, vehicle, age, road, weather): the
-    q-gram join finds the column values it matches, an equi-join on that
-    column pairs the request with record groups, and the other criteria are
-    checked on the pairs. The pair side of the equi-join is broadcast when it
-    is small enough, so the large, locality-skewed record side is never
-    shuffled for it. Requests with no active criterion count everything.
+    Plan: equal criteria are searched once. For each criterion column, a
+    q-gram join finds the column values each criterion text matches, and
+    per-value group counts give every request's number of candidates on that
+    column. Each request is then driven by its most selective active
+    criterion: an equi-join on that column pairs it with record groups, and
+    the remaining criteria are checked on the pairs. The request side of that
+    join is broadcast when small enough, so the large, locality-skewed record
+    side is never shuffled for it. Requests with no active criterion count
+    everything. ``records``, when given, are the already de-duplicated
+    records of ``persons``.
     """
     reqs = normalized_requests(requests)
-    q = reqs.drop("SEARCH_ID").distinct()
-    names = list(_REQUEST_TO_CRITERION)
-    drive = reduce(
-        lambda acc, n: acc.when(F.col(n).isNotNull(), F.lit(n)), names[1:], F.when(F.col(names[0]).isNotNull(), F.lit(names[0]))
-    )
-    # Both are read by several joins, size checks and counts below.
-    q = materialize(q.withColumn("drive", drive))
-
     group_cols = list(dict.fromkeys(SEARCH_COLUMNS + ["DRIVER_AGE", "VEHC_CONFIG_CL"]))
-    records = distinct_records(persons).withColumn("DRIVER_AGE_TEXT", F.col("DRIVER_AGE").cast("string"))
+    records = (distinct_records(persons) if records is None else records).withColumn(
+        "DRIVER_AGE_TEXT", F.col("DRIVER_AGE").cast("string")
+    )
+    # Read by every branch below: one row per distinct (criteria columns, projection).
     groups = materialize(records.groupBy(*group_cols, "DRIVER_AGE_TEXT").agg(F.count(F.lit(1)).alias("n")))
+    q = reqs.drop("SEARCH_ID").distinct()
 
-    def match_all(qdf: DataFrame) -> Column:
+    matches, candidates = {}, []
+    for req, col in _REQUEST_TO_CRITERION.items():
+        value_col = "DRIVER_AGE_TEXT" if req == "AGE" else col
+        crit = q.select(F.col(req).alias("crit")).where(F.col("crit").isNotNull()).distinct()
+        per_value = groups.groupBy(F.col(value_col).alias("value")).agg(F.count(F.lit(1)).alias("groups"))
+        m = materialize(substring_match_pairs(crit, per_value.select("value").where(F.col("value").isNotNull())))
+        matches[req] = m
+        sizes = m.join(per_value, "value").groupBy("crit").agg(F.sum("groups").alias("cand"))
+        candidates.append(
+            q.select("q_key", F.col(req).alias("crit"))
+            .join(sizes, "crit", "left")
+            .select("q_key", F.lit(req).alias("col"), F.coalesce("cand", F.lit(0)).alias("cand"))
+            .where(F.col("crit").isNotNull())
+        )
+    cand = reduce(lambda a, b: a.unionByName(b), candidates)
+    best = cand.groupBy("q_key").agg(F.min(F.struct("cand", "col")).alias("best"))
+    q = materialize(q.join(best, "q_key", "left").withColumn("drive", F.col("best.col")).drop("best"))
+
+    def match_all() -> Column:
         conds = []
         for req, col in _REQUEST_TO_CRITERION.items():
             value = F.col("DRIVER_AGE_TEXT") if req == "AGE" else F.col(col)
@@ -254,13 +271,11 @@ def batch_search_counts(persons: DataFrame, requests: DataFrame) -> DataFrame:
     for req, col in _REQUEST_TO_CRITERION.items():
         value_col = "DRIVER_AGE_TEXT" if req == "AGE" else col
         q_c = q.filter(F.col("drive") == req)
-        crit = q_c.select(F.col(req).alias("crit")).distinct()
-        vals = groups.select(F.col(value_col).alias("value")).where(F.col("value").isNotNull()).distinct()
-        matches = substring_match_pairs(crit, vals)
-        q_vals = q_c.join(matches, q_c[req] == matches["crit"]).drop("crit")
+        m = matches[req]
+        q_vals = q_c.join(m, q_c[req] == m["crit"]).drop("crit")
         pairs = groups.join(broadcast_if_small(q_vals), groups[value_col] == q_vals["value"]).drop("value")
         pair_parts.append(pairs)
-    pairs = reduce(lambda a, b: a.unionByName(b), pair_parts).filter(match_all(q))
+    pairs = reduce(lambda a, b: a.unionByName(b), pair_parts).filter(match_all())
     per_projection = pairs.groupBy("q_key", *SEARCH_COLUMNS).agg(F.sum("n").alias("n"))
     counted = per_projection.groupBy("q_key").agg(
         F.sum("n").cast("bigint").alias("matched_records"), F.count(F.lit(1)).alias("matched_rows")
@@ -274,14 +289,18 @@ def batch_search_counts(persons: DataFrame, requests: DataFrame) -> DataFrame:
         .first()
     )
     everything = F.col("drive").isNull()
-    keyed = q.select("q_key", everything.alias("everything")).join(counted, "q_key", "left").select(
-        "q_key",
-        F.when(F.col("everything"), F.lit(int(totals["records"])))
-        .otherwise(F.coalesce("matched_records", F.lit(0)))
-        .alias("matched_records"),
-        F.when(F.col("everything"), F.lit(int(totals["rows"])))
-        .otherwise(F.coalesce("matched_rows", F.lit(0)))
-        .alias("matched_rows"),
+    keyed = materialize(
+        q.select("q_key", everything.alias("everything"))
+        .join(counted, "q_key", "left")
+        .select(
+            "q_key",
+            F.when(F.col("everything"), F.lit(int(totals["records"])))
+            .otherwise(F.coalesce("matched_records", F.lit(0)))
+            .alias("matched_records"),
+            F.when(F.col("everything"), F.lit(int(totals["rows"])))
+            .otherwise(F.coalesce("matched_rows", F.lit(0)))
+            .alias("matched_rows"),
+        )
     )
     return (
         reqs.select("SEARCH_ID", "q_key")

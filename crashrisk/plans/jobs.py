@@ -33,10 +33,9 @@ from crashrisk.operators.prepare import (
     drop_unused_columns,
     fill_scenario_features,
     prepare_columns,
-    prepare_records,
 )
 from crashrisk.operators.sampling import fold_of, holdout_split, stratified_sample
-from crashrisk.plans.model_store import fatality_model, labelled_for_training, prepared_table
+from crashrisk.plans.model_store import fatality_model, labelled_for_training, prepared_table, record_table
 from crashrisk.schema import EXAMPLE_SEARCH, FEATURES, INDEX_COLUMNS, MISSING, PREPARED_SCHEMA, REFERENCE_SCENARIO
 from crashrisk.sources.tables import persons_in, persons_path, scenarios_in, search_requests_in
 from crashrisk.workspace import input_signature, job_dir
@@ -95,7 +94,8 @@ def record_counts_job(spark, data_dir):
 
 
 def batch_search_counts_job(spark, data_dir):
-    return search.batch_search_counts(persons_in(spark, data_dir), search_requests_in(spark, data_dir))
+    persons = persons_in(spark, data_dir)
+    return search.batch_search_counts(persons, search_requests_in(spark, data_dir), record_table(spark, data_dir))
 
 
 # --- reports -------------------------------------------------------------------------

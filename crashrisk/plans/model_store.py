@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 from crashrisk.ml.features import feature_assembler, indexer_from_vocabulary, vocabulary_table, with_string_features
 from crashrisk.ml.model import fit_naive_bayes
-from crashrisk.operators.prepare import prepare_records
+from crashrisk.operators.prepare import distinct_records, prepare_columns, record_key
 from crashrisk.operators.sampling import holdout_split
-from crashrisk.schema import PREPARED_SCHEMA
+from crashrisk.schema import PERSON_SCHEMA, PREPARED_SCHEMA, RECORD_COLUMNS
 from crashrisk.sources.tables import persons_path, read_persons
 from crashrisk.workspace import input_signature, job_dir, path_exists
 
@@ -30,6 +30,29 @@ def write_prepared(prepared: DataFrame, path: str) -> None:
     prepared.write.mode("overwrite").parquet(path)
 
 
+_RECORD_SCHEMA = T.StructType(
+    [f for f in PERSON_SCHEMA.fields if f.name in RECORD_COLUMNS] + [T.StructField("record_key", T.LongType(), True)]
+)
+
+
+def record_table(spark: SparkSession, data_dir: str, refresh: bool = False, with_key: bool = False) -> DataFrame:
+    """The distinct records of ``data_dir``'s crash table, written once per input and read back.
+
+    De-duplication is the one wide shuffle over the raw export. Writing its
+    result once, keyed by a signature of the input files, lets every report,
+    search, sample and model of the same input start from it; the written
+    table also cuts the lineage, so a lost executor never reruns the shuffle.
+    Each record carries ``record_key``, a hash of all its columns.
+    """
+    src = persons_path(data_dir)
+    path = job_dir(spark, "records", input_signature(spark, src))
+    if refresh or not path_exists(spark, f"{path}/_SUCCESS"):
+        records = distinct_records(read_persons(spark, src))
+        records.select("*", record_key(records).alias("record_key")).write.mode("overwrite").parquet(path)
+    table = spark.read.schema(_RECORD_SCHEMA).parquet(path)
+    return table if with_key else table.drop("record_key")
+
+
 _STORED_SCHEMA = T.StructType(
     [
         *PREPARED_SCHEMA.fields,
@@ -44,17 +67,16 @@ def prepared_table(
 ) -> DataFrame:
     """The prepared records of ``data_dir``'s crash table, written once per input and read back.
 
-    The table is keyed by a signature of the input files, so every report,
-    sample and model of the same input shares one de-duplication instead of
-    repeating the wide shuffle. Beside the prepared columns it stores each
-    row's ``record_key`` (``with_key``), for unbiased sampling, and the raw
-    crash date-time text as ``raw_CRASH_DATETIME`` (``with_datetime``), for
-    reports on parsed crash times.
+    A narrow projection of ``record_table``: no shuffle. Beside the prepared
+    columns it stores each row's ``record_key`` (``with_key``), for unbiased
+    sampling, and the raw crash date-time text as ``raw_CRASH_DATETIME``
+    (``with_datetime``), for reports on parsed crash times.
     """
     src = persons_path(data_dir)
     path = job_dir(spark, "prepared", input_signature(spark, src))
     if refresh or not path_exists(spark, f"{path}/_SUCCESS"):
-        prepared = prepare_records(read_persons(spark, src), keep_record_key=True, carry=("CRASH_DATETIME",))
+        records = record_table(spark, data_dir, refresh=refresh, with_key=True)
+        prepared = records.select(*prepare_columns(), "record_key", F.col("CRASH_DATETIME").alias("raw_CRASH_DATETIME"))
         write_prepared(prepared, path)
     table = spark.read.schema(_STORED_SCHEMA).parquet(path)
     drop = [c for c, keep in (("record_key", with_key), ("raw_CRASH_DATETIME", with_datetime)) if not keep]

@@ -76,11 +76,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df):
-    """``df.checkpoint()`` into the shared checkpoint folder: written once, lineage cut.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Used for small intermediate tables that several later jobs read (a
-    quantile pass, a size check, a join), so none of them recomputes the
-    upstream shuffles, and a lost executor never sends Spark back to the source.
+    Used for intermediate tables that several later jobs read (a quantile
+    pass, a size check, a join), so none of them recomputes the upstream
+    shuffles, and a lost executor never sends Spark back to the source. One
+    computation, unlike an eager ``checkpoint()`` of an unpersisted frame, and
+    the read-back carries real size statistics for join planning.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_dir(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
