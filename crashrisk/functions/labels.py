@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def fatality_label(fatal_injuries: Column | str = "NUMB_FATAL_INJR") -> Column:
-    """The original rule: 0 when the count is 0, otherwise 1 (so null gives 1)."""
+    """The default rule: 0 when the count is 0, otherwise 1 (so null gives 1)."""
     c = F.col(fatal_injuries) if isinstance(fatal_injuries, str) else fatal_injuries
     return F.when(c == 0, F.lit(0)).otherwise(F.lit(1))
 

@@ -3,7 +3,7 @@ configurations out of the export's packed text fields.
 
 All of them are built-in Spark expressions, so they run inside whole-stage
 code generation and never leave the JVM. Each "default" reading reproduces
-the original job's rules exactly, oddities included; each "clean" reading is
+the default rules exactly, oddities included; each "clean" reading is
 the corrected option.
 """
 
@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The original job deletes driver labels with this character-class pattern. It
+# The default rule deletes driver labels with this character-class pattern. It
 # removes every 'D', '4' and ':' and some digits, so 'Distracted' loses its
 # 'D' and 'D5:' leaves a '5'. Kept verbatim because prepared values depend on it.
 DRIVER_LABEL_PATTERN = "[D1:]*[D2:]*[D3:]*[D4:]"
 
-# Placeholders the original job substitutes for a missing packed list.
+# Placeholders the default rule substitutes for a missing packed list.
 EMPTY_DRIVER_LIST = "D1:()"
 EMPTY_VEHICLE_LIST = "V1:()"
 
@@ -48,7 +48,7 @@ def datetime_parts(c: Column | str) -> dict[str, Column]:
 
 
 def first_driver_factor(c: Column | str) -> Column:
-    """The first driver's contributing circumstances, by the original rule.
+    """The first driver's contributing circumstances, by the default rule.
 
     Null reads as an empty entry; the text before the first '/' is kept; the
     label pattern and every parenthesis are deleted; nothing is trimmed.
@@ -95,7 +95,7 @@ def first_driver_factor_clean(c: Column | str) -> Column:
 
 
 def first_vehicle_parts(c: Column | str) -> dict[str, Column]:
-    """The first vehicle's text by the original rule.
+    """The first vehicle's text by the default rule.
 
     Null reads as an empty entry; vehicle_one is the text before the first
     ')'; vehicle_config is that text with every 'V1:(' removed.

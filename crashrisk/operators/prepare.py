@@ -1,6 +1,6 @@
 """From raw person rows to distinct, labelled, model-ready records.
 
-The pipeline is the original job's, in its order: drop the unused export
+The pipeline runs in a fixed order, which determines the result: drop the unused export
 columns, de-duplicate whole rows (nulls equal), label, project, extract date
 parts and the first driver factor, and fill missing text with 'NA'.
 
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from crashrisk.functions.labels import fatality_label
 from crashrisk.functions.text import datetime_parts, first_driver_factor
-from crashrisk.schema import FEATURES, MISSING, ORIGINAL_DROP_LIST, PREPARED_COLUMNS
+from crashrisk.schema import FEATURES, MISSING, FULL_DROP_LIST, PREPARED_COLUMNS
 
 _STRING_PREPARED = set(PREPARED_COLUMNS) - {"CRASH_NUMB", "PERS_NUMB", "DISTRICT_NUM", "DRIVER_AGE", "FATALITY_BIN"}
 
 
-def drop_unused_columns(persons: DataFrame, names: list[str] = ORIGINAL_DROP_LIST) -> DataFrame:
+def drop_unused_columns(persons: DataFrame, names: list[str] = FULL_DROP_LIST) -> DataFrame:
     """Remove the export columns the analysis never uses; absent names are ignored."""
     return persons.drop(*names)
 

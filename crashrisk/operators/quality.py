@@ -132,7 +132,7 @@ def late_report_summary(persons: DataFrame) -> DataFrame:
 
 
 def fatality_labels(persons: DataFrame) -> DataFrame:
-    """Raw rows per fatal-injury count with the original and the strict label."""
+    """Raw rows per fatal-injury count with the default and the strict label."""
     return persons.groupBy("NUMB_FATAL_INJR").agg(F.count(F.lit(1)).alias("records")).select(
         "NUMB_FATAL_INJR",
         "records",

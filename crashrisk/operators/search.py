@@ -2,7 +2,7 @@
 
 Two matching rules are offered:
 
-* the original rule (``search_crashes``): every active criterion is a
+* the default rule (``search_crashes``): every active criterion is a
   case-sensitive substring match in which '%' and '_' are wildcards and a
   backslash is an ordinary character;
 * the corrected rule (``search_exact_match``): whole values, any case,
@@ -31,7 +31,7 @@ from crashrisk.schema import CRITERION_COLUMNS, SEARCH_COLUMNS
 from crashrisk.workspace import materialize
 
 
-# --- the original substring rule -------------------------------------------------
+# --- the default substring rule -------------------------------------------------
 
 
 def like_contains_pattern(text: str) -> str:
@@ -53,7 +53,7 @@ def substring_match(column: Column, text: str) -> Column:
 
 
 def substring_filter(df: DataFrame, column: str, text: str) -> DataFrame:
-    """Rows whose ``column`` contains ``text`` by the original rule; rows kept as they are."""
+    """Rows whose ``column`` contains ``text`` by the default rule; rows kept as they are."""
     return df.filter(substring_match(F.col(column), text))
 
 
@@ -73,7 +73,7 @@ def _active(criteria: dict) -> dict:
 
 
 def criteria_predicate(locality=None, age=None, vehicle=None, weather=None, road=None) -> Column:
-    """The conjunction of the original rule's active criteria (True when none is active)."""
+    """The conjunction of the default rule's active criteria (True when none is active)."""
     active = _active(dict(locality=locality, age=age, vehicle=vehicle, weather=weather, road=road))
     conds = [substring_match(F.col(CRITERION_COLUMNS[k]), str(v)) for k, v in active.items()]
     return reduce(lambda a, b: a & b, conds, F.lit(True))
@@ -90,7 +90,7 @@ def search_projection(matching_rows: DataFrame) -> DataFrame:
 
 
 def search_crashes(persons: DataFrame, locality=None, age=None, vehicle=None, weather=None, road=None) -> DataFrame:
-    """Distinct search projections of records matching the original rule."""
+    """Distinct search projections of records matching the default rule."""
     pred = criteria_predicate(locality, age, vehicle, weather, road)
     return search_projection(drop_unused_columns(persons).filter(pred))
 
@@ -206,7 +206,7 @@ def _value_grams(value: Column) -> Column:
 
 
 def substring_match_pairs(criteria: DataFrame, values: DataFrame) -> DataFrame:
-    """Pairs (crit, value) where ``value`` contains ``crit`` by the original rule.
+    """Pairs (crit, value) where ``value`` contains ``crit`` by the default rule.
 
     A q-gram index join instead of comparing every criterion with every value:
     values are indexed by their substrings of up to three characters, each

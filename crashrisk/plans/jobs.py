@@ -36,7 +36,7 @@ from crashrisk.operators.prepare import (
 )
 from crashrisk.operators.sampling import fold_of, holdout_split, stratified_sample
 from crashrisk.plans.model_store import fatality_model, labelled_for_training, prepared_table, record_table
-from crashrisk.schema import EXAMPLE_SEARCH, FEATURES, INDEX_COLUMNS, MISSING, PREPARED_SCHEMA, REFERENCE_SCENARIO
+from crashrisk.schema import EXAMPLE_SEARCH, FEATURES, INDEX_COLUMNS, MISSING, PREPARED_SCHEMA, DEMO_SCENARIO
 from crashrisk.sources.tables import persons_in, persons_path, scenarios_in, search_requests_in
 from crashrisk.workspace import input_signature, job_dir
 
@@ -377,7 +377,7 @@ def score_scenarios_job(spark, data_dir):
 def score_reference_scenario_job(spark, data_dir):
     m = fatality_model(spark, data_dir)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in FEATURES])
-    scen = spark.createDataFrame([tuple(REFERENCE_SCENARIO[c] for c in FEATURES)], schema)
+    scen = spark.createDataFrame([tuple(DEMO_SCENARIO[c] for c in FEATURES)], schema)
     return score(m.pipeline, scen).select("p_fatal", "prediction")
 
 

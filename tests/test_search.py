@@ -1,4 +1,4 @@
-"""Searching crash records: the original substring rule, the exact rule, and batches."""
+"""Searching crash records: the default substring rule, the exact rule, and batches."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Packed-text extraction: the original rules, traced by hand, and the corrected ones."""
+"""Packed-text extraction: the default rules, traced by hand, and the corrected ones."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def test_datetime_parts_keep_raw_pieces(spark):
     ]
 
 
-def test_first_driver_factor_original_and_clean(spark):
+def test_first_driver_factor_default_and_clean(spark):
     cases = {
         None: ("", None),
         "D1:(Inattention)": ("Inattention", "Inattention"),
@@ -48,7 +48,7 @@ def test_first_driver_factor_original_and_clean(spark):
     assert got == list(cases.values())
 
 
-def test_first_vehicle_config_original_and_clean(spark):
+def test_first_vehicle_config_default_and_clean(spark):
     cases = {
         None: ("V1:(", "", None),
         "V1:(Passenger car) / V2:(Bus)": ("V1:(Passenger car", "Passenger car", "Passenger car"),
