@@ -12,7 +12,8 @@ a copy that arrives months later is still recognised. There is deliberately
 no watermark on it: a watermark would forget old records and let late copies
 through. The state therefore grows with the number of distinct records; it
 is partitioned over ``spark.sql.shuffle.partitions`` state-store shards, and
-the RocksDB state-store provider keeps it on local disk with incremental
+the jobs switch the session to the RocksDB state-store provider (unless it
+names another), which keeps state on local disk with incremental changelog
 checkpoints, so it is bounded by cluster disk rather than executor memory.
 """
 
@@ -47,6 +48,19 @@ def distinct_record_stream(stream: DataFrame) -> DataFrame:
     return drop_unused_columns(stream).dropDuplicates()
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed incrementally)
+    unless the session already names a state store provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _run(writer, run_until_idle: bool):
     q = (writer.trigger(availableNow=True) if run_until_idle else writer).start()
     if run_until_idle:
@@ -62,6 +76,7 @@ def ingest_person_stream(
     The file sink commits each micro-batch atomically in its metadata log, so
     a restart after a failure neither loses nor repeats records.
     """
+    use_disk_backed_state(stream.sparkSession)
     writer = (
         distinct_record_stream(stream)
         .writeStream.format("parquet")
@@ -123,6 +138,7 @@ def weekly_timely_counts(stream: DataFrame, late_after_days: int = LATE_AFTER_DA
 
 def run_aggregate(aggregated: DataFrame, out_dir: str, checkpoint_dir: str, run_until_idle: bool = True):
     """Keep the complete running aggregate in ``out_dir``, state in ``checkpoint_dir``."""
+    use_disk_backed_state(aggregated.sparkSession)
     writer = (
         aggregated.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
