@@ -129,3 +129,24 @@ SELECT feature, idx, value FROM v
 UNION ALL
 SELECT feature, count(*)::INT AS idx, '{UNKNOWN_LABEL}' AS value FROM v GROUP BY feature
 """
+
+
+def index_decoders(indexer: StringIndexerModel, features: list[str] = FEATURES) -> list:
+    """One ``IndexToString`` per feature: ``<feature>_index`` back to text in ``<feature>_decoded``.
+
+    Each decoder's labels are the feature's vocabulary plus '__unknown' for
+    the extra index, so every index decodes.
+    """
+    from pyspark.ml.feature import IndexToString
+
+    return [
+        IndexToString(inputCol=f"{c}_index", outputCol=f"{c}_decoded", labels=[*labels, UNKNOWN_LABEL])
+        for c, labels in zip(features, indexer.labelsArray)
+    ]
+
+
+def decode_rows(indexer: StringIndexerModel, encoded: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Adds ``<feature>_decoded`` text for every ``<feature>_index`` column of ``encoded``."""
+    for decoder in index_decoders(indexer, features):
+        encoded = decoder.transform(encoded)
+    return encoded

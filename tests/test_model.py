@@ -165,3 +165,17 @@ def test_class_statistics_sum_the_indices(spark):
     df = df.select("label", *[F.lit(0.0).alias(c) for c in INDEX_COLUMNS[:-2]], F.col("a").alias(INDEX_COLUMNS[-2]), F.col("b").alias(INDEX_COLUMNS[-1]))
     got = {r["label"]: (r["n"], r["s18"], r["s19"]) for r in class_statistics(df).collect()}
     assert got == {0.0: (2, 4.0, 2.0), 1.0: (1, 5.0, 1.0)}
+
+
+def test_decoding_an_encoded_row_gives_back_its_prepared_value(spark, small_dir, model):
+    from crashrisk.ml.features import decode_rows, encode_rows
+
+    indexer = model.pipeline.stages[0]
+    decoded = decode_rows(indexer, encode_rows(indexer, model.split))
+    bad = 0
+    for c in FEATURES:
+        original = F.col(c).cast("string")
+        bad += decoded.filter(original.isNotNull() & (F.col(f"{c}_decoded") != original)).count()
+    assert bad == 0
+    nulls = decoded.filter(F.col("DISTRICT_NUM").isNull()).select("DISTRICT_NUM_decoded").distinct().collect()
+    assert [r[0] for r in nulls] in ([], ["__unknown"])
