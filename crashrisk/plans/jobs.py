@@ -30,6 +30,7 @@ from crashrisk.operators import approx, extract, quality, reports, search
 from crashrisk.operators.hotspots import crash_location_hotspots
 from crashrisk.operators.prepare import (
     distinct_records,
+    prepare_records,
     drop_unused_columns,
     fill_scenario_features,
     prepare_columns,
@@ -50,8 +51,14 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the prepared table for the folder's crash table and return it read back."""
-    return prepared_table(spark, data_dir, refresh=True)
+    """Prepare the folder's crash table from scratch, write it to a new folder and read it back.
+
+    A fresh folder, never an overwrite: the shared prepared table of the same
+    input may be in use by other jobs while this one runs.
+    """
+    path = job_dir(spark, "prepared_runs")
+    prepare_records(persons_in(spark, data_dir)).write.parquet(path)
+    return spark.read.schema(PREPARED_SCHEMA).parquet(path)
 
 
 def parse_crash_timestamp_job(spark, data_dir):
@@ -155,7 +162,7 @@ def quarantine_invalid_records_job(spark, data_dir):
     """Write the quarantine table (and the rows passing every rule) and return the quarantine."""
     persons = persons_in(spark, data_dir)
     valid, bad = quality.split_valid(persons)
-    base = job_dir(spark, "quarantine", input_signature(spark, persons_path(data_dir)))
+    base = job_dir(spark, "quarantine")  # a new folder per run: earlier results may still be read
     bad.write.mode("overwrite").parquet(f"{base}/quarantine")
     valid.write.mode("overwrite").parquet(f"{base}/valid")
     return spark.read.parquet(f"{base}/quarantine")

@@ -27,6 +27,7 @@ from crashrisk.workspace import input_signature, job_dir, path_exists
 
 
 def write_prepared(prepared: DataFrame, path: str) -> None:
+    # Overwrite only replaces a partial write left by a failed attempt.
     prepared.write.mode("overwrite").parquet(path)
 
 
@@ -35,18 +36,20 @@ _RECORD_SCHEMA = T.StructType(
 )
 
 
-def record_table(spark: SparkSession, data_dir: str, refresh: bool = False, with_key: bool = False) -> DataFrame:
+def record_table(spark: SparkSession, data_dir: str, with_key: bool = False) -> DataFrame:
     """The distinct records of ``data_dir``'s crash table, written once per input and read back.
 
     De-duplication is the one wide shuffle over the raw export. Writing its
     result once, keyed by a signature of the input files, lets every report,
     search, sample and model of the same input start from it; the written
     table also cuts the lineage, so a lost executor never reruns the shuffle.
-    Each record carries ``record_key``, a hash of all its columns.
+    Each record carries ``record_key``, a hash of all its columns. The table
+    is written once and never overwritten, since other jobs may be reading it;
+    changed input files give a new signature and so a new table.
     """
     src = persons_path(data_dir)
     path = job_dir(spark, "records", input_signature(spark, src))
-    if refresh or not path_exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         records = distinct_records(read_persons(spark, src))
         records.select("*", record_key(records).alias("record_key")).write.mode("overwrite").parquet(path)
     table = spark.read.schema(_RECORD_SCHEMA).parquet(path)
@@ -62,9 +65,7 @@ _STORED_SCHEMA = T.StructType(
 )
 
 
-def prepared_table(
-    spark: SparkSession, data_dir: str, refresh: bool = False, with_key: bool = False, with_datetime: bool = False
-) -> DataFrame:
+def prepared_table(spark: SparkSession, data_dir: str, with_key: bool = False, with_datetime: bool = False) -> DataFrame:
     """The prepared records of ``data_dir``'s crash table, written once per input and read back.
 
     A narrow projection of ``record_table``: no shuffle. Beside the prepared
@@ -74,8 +75,8 @@ def prepared_table(
     """
     src = persons_path(data_dir)
     path = job_dir(spark, "prepared", input_signature(spark, src))
-    if refresh or not path_exists(spark, f"{path}/_SUCCESS"):
-        records = record_table(spark, data_dir, refresh=refresh, with_key=True)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        records = record_table(spark, data_dir, with_key=True)
         prepared = records.select(*prepare_columns(), "record_key", F.col("CRASH_DATETIME").alias("raw_CRASH_DATETIME"))
         write_prepared(prepared, path)
     table = spark.read.schema(_STORED_SCHEMA).parquet(path)
