@@ -326,8 +326,8 @@ def train_fatality_model_job(spark, data_dir):
         ("area_under_roc", float(auroc)),
     ]
     out = spark.createDataFrame(rows, "metric string, value double")
-    path = f"{m.path}_metrics"
-    out.coalesce(1).write.mode("overwrite").parquet(path)
+    path = job_dir(spark, "train_metrics")  # a new folder per run: earlier tables may still be read
+    out.coalesce(1).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -514,3 +514,21 @@ def exposure_adjusted_area_risk_job(spark, data_dir):
     from crashrisk.operators.exposure import exposure_adjusted_area_risk
 
     return exposure_adjusted_area_risk(persons_in(spark, data_dir))
+
+
+def area_condition_scores_job(spark, data_dir):
+    """Per locality, weather and road surface: records, observed fatal share and mean model probability.
+
+    Puts the model beside the observed rates of ``area_condition_rates``: a
+    combination whose mean probability sits far from its observed share is
+    one the model explains poorly. Scoring is a narrow projection; the
+    grouping combines map-side.
+    """
+    m = fatality_model(spark, data_dir)
+    keys = ["LCLTY_NAME", "WEATH_COND_DESCR", "ROAD_SURF_COND_DESCR"]
+    scored = score(m.pipeline, with_string_features(m.split))
+    return scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("records"),
+        (F.sum("FATALITY_BIN") / F.count(F.lit(1))).alias("fatal_share"),
+        F.avg("p_fatal").alias("mean_p_fatal"),
+    )

@@ -179,3 +179,11 @@ def test_decoding_an_encoded_row_gives_back_its_prepared_value(spark, small_dir,
     assert bad == 0
     nulls = decoded.filter(F.col("DISTRICT_NUM").isNull()).select("DISTRICT_NUM_decoded").distinct().collect()
     assert [r[0] for r in nulls] in ([], ["__unknown"])
+
+
+def test_area_condition_scores_cover_every_record(spark, small_dir, model):
+    rows = jobs.area_condition_scores_job(spark, small_dir).collect()
+    assert sum(r["records"] for r in rows) == model.split.count()
+    assert all(0.0 <= r["mean_p_fatal"] <= 1.0 and 0.0 <= r["fatal_share"] <= 1.0 for r in rows)
+    rates = {tuple(r[:3]): r["fatal_share"] for r in jobs.area_condition_rates_job(spark, small_dir).collect()}
+    assert {tuple(r[:3]): r["fatal_share"] for r in rows} == rates
