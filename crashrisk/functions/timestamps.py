@@ -103,3 +103,43 @@ def utc_micros(wall_clock: Column) -> Column:
 def delay_micros(received: Column, wall_clock: Column) -> Column:
     """``received`` (an instant) minus ``wall_clock`` read as UTC, in microseconds."""
     return F.unix_micros(received) - utc_micros(wall_clock)
+
+
+def crash_timestamp_sql(col: str) -> str:
+    """Reference SQL (DuckDB dialect) for ``crash_timestamp`` of the text column ``col``."""
+    s = f"trim({col}, ' ')"
+
+    def g(pattern: str, i: int) -> str:
+        return f"TRY_CAST(regexp_extract({s}, '^{pattern[1:-1]}$', {i}) AS INTEGER)"
+
+    def shape(pattern: str, y: str, m: str, d: str, h: str, mi: str) -> str:
+        return f"WHEN regexp_full_match({s}, '{pattern[1:-1]}') THEN {{'y': {y}, 'm': {m}, 'd': {d}, 'h': {h}, 'mi': {mi}}}"
+
+    a, b, c, d = SHORT_DATE_TIME, LONG_DATE_TIME_12H, SHORT_DATE, ISO_DATE_TIME
+    hh = g(b, 4)
+    pm = f"upper(regexp_extract({s}, '^{b[1:-1]}$', 6)) = 'PM'"
+    hour_24 = f"CASE WHEN {hh} BETWEEN 1 AND 12 THEN {hh} % 12 + CASE WHEN {pm} THEN 12 ELSE 0 END END"
+    parts = (
+        "CASE "
+        + shape(a, f"2000 + {g(a, 3)}", g(a, 1), g(a, 2), g(a, 4), g(a, 5))
+        + " "
+        + shape(b, g(b, 3), g(b, 1), g(b, 2), hour_24, g(b, 5))
+        + " "
+        + shape(c, f"2000 + {g(c, 3)}", g(c, 1), g(c, 2), "0", "0")
+        + " "
+        + shape(d, g(d, 1), g(d, 2), g(d, 3), g(d, 4), g(d, 5))
+        + " END"
+    )
+    p = f"({parts})"
+    days = (
+        f"CASE WHEN {p}.m IN (4, 6, 9, 11) THEN 30 WHEN {p}.m = 2 THEN "
+        f"CASE WHEN ({p}.y % 4 = 0 AND {p}.y % 100 <> 0) OR {p}.y % 400 = 0 THEN 29 ELSE 28 END ELSE 31 END"
+    )
+    valid = (
+        f"{p}.m BETWEEN 1 AND 12 AND {p}.d >= 1 AND {p}.d <= {days} "
+        f"AND {p}.h BETWEEN 0 AND 23 AND {p}.mi BETWEEN 0 AND 59"
+    )
+    return (
+        f"CASE WHEN coalesce({valid}, false) THEN "
+        f"make_timestamp({p}.y, {p}.m, {p}.d, {p}.h, {p}.mi, 0.0) END"
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashrisk.functions.labels import fatality_label, fatality_label_strict
-from crashrisk.functions.timestamps import crash_timestamp, delay_micros
+from crashrisk.functions.timestamps import crash_timestamp, crash_timestamp_sql, delay_micros
 from crashrisk.operators.prepare import drop_unused_columns
 from crashrisk.schema import FEATURES
 
@@ -178,3 +178,25 @@ SELECT SCENARIO_ID, min(SCENARIO_ID) OVER w AS canonical_id, count(*) OVER w AS
 FROM crash_scenarios
 WINDOW w AS (PARTITION BY {', '.join(FEATURES)})
 """
+
+LATE_REPORT_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT {crash_timestamp_sql('CRASH_DATETIME')} AS ts, RPT_RECEIVED_TS FROM crash_persons
+), d AS (
+  SELECT year(ts) AS year, epoch_us(RPT_RECEIVED_TS) - epoch_us(ts) AS delay FROM t WHERE ts IS NOT NULL
+)
+SELECT year, count(*) AS rows,
+       count(*) FILTER (WHERE delay > 30 * 86400000000) AS late_30d,
+       count(*) FILTER (WHERE delay > 365 * 86400000000) AS late_365d,
+       count(*) FILTER (WHERE delay < 0) AS negative
+FROM d GROUP BY year
+"""
+
+QUARANTINE_INVALID_RECORDS_SQL = f"""
+WITH t AS (SELECT *, {crash_timestamp_sql('CRASH_DATETIME')} AS ts FROM crash_persons)
+SELECT CRASH_NUMB, PERS_NUMB, 'age_range' AS rule FROM t
+  WHERE DRIVER_AGE IS NOT NULL AND (DRIVER_AGE < {MIN_PLAUSIBLE_AGE} OR DRIVER_AGE > {MAX_PLAUSIBLE_AGE})
+UNION ALL SELECT CRASH_NUMB, PERS_NUMB, 'zero_location' FROM t WHERE LAT = 0.0 OR LON = 0.0
+UNION ALL SELECT CRASH_NUMB, PERS_NUMB, 'bad_datetime' FROM t WHERE CRASH_DATETIME IS NOT NULL AND ts IS NULL
+UNION ALL SELECT CRASH_NUMB, PERS_NUMB, 'no_label' FROM t WHERE NUMB_FATAL_INJR IS NULL
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashrisk.functions.labels import fatal_share_aggs
-from crashrisk.functions.timestamps import crash_timestamp
+from crashrisk.functions.timestamps import crash_timestamp, crash_timestamp_sql
 from crashrisk.operators.prepare import with_prepared
 
 
@@ -133,3 +133,16 @@ SELECT CASE grouping(DISTRICT_NUM, WEATH_COND_DESCR) WHEN 0 THEN 'district_weath
 FROM prepared GROUP BY ROLLUP (DISTRICT_NUM, WEATH_COND_DESCR)
 """
 )
+
+MONTHLY_FATALITY_TREND_SQL = f"""
+WITH rec AS (
+  SELECT DISTINCT * EXCLUDE (CRASH_STATUS, X, Y, AADT, STREETNAME, POLC_AGNCY_TYPE_DESCR, CRASH_RPT_IDS, RMV_DOC_IDS)
+  FROM crash_persons
+), m AS (
+  SELECT date_trunc('month', {crash_timestamp_sql('CRASH_DATETIME')})::DATE AS month,
+         CASE WHEN NUMB_FATAL_INJR = 0 THEN 0 ELSE 1 END AS FATALITY_BIN
+  FROM rec
+)
+SELECT month, count(*) AS records, sum(FATALITY_BIN)::BIGINT AS fatal_records, sum(FATALITY_BIN) / count(*) AS fatal_share
+FROM m WHERE month IS NOT NULL GROUP BY month
+"""

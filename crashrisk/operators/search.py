@@ -383,3 +383,9 @@ SELECT r.SEARCH_ID, coalesce(a.matched_records, 0)::BIGINT AS matched_records,
        coalesce(a.matched_rows, 0)::BIGINT AS matched_rows
 FROM crash_searches r LEFT JOIN agg a USING (SEARCH_ID)
 """
+
+SEARCH_EXACT_MATCH_SQL = f"""
+SELECT DISTINCT {_SEARCH_COLS_SQL} FROM ({_RECORDS_SQL})
+WHERE lower(upper(trim(LCLTY_NAME))) = 'harborview' AND DRIVER_AGE = 58
+  AND lower(upper(trim(WEATH_COND_DESCR))) = 'clear' AND lower(upper(trim(ROAD_SURF_COND_DESCR))) = 'dry'
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashrisk.functions.labels import fatality_label
-from crashrisk.functions.timestamps import crash_timestamp, delay_micros
+from crashrisk.functions.timestamps import crash_timestamp, crash_timestamp_sql, delay_micros
 from crashrisk.operators.prepare import drop_unused_columns
 from crashrisk.schema import MISSING, PERSON_SCHEMA
 
@@ -145,3 +145,27 @@ def run_aggregate(aggregated: DataFrame, out_dir: str, checkpoint_dir: str, run_
         .foreachBatch(_overwrite_each_batch(out_dir))
     )
     return _run(writer, run_until_idle)
+
+
+# Reference SQL (DuckDB dialect) for the final tables of the streams above.
+DISTINCT_RECORDS_SQL = (
+    "SELECT DISTINCT * EXCLUDE (CRASH_STATUS, X, Y, AADT, STREETNAME, POLC_AGNCY_TYPE_DESCR, CRASH_RPT_IDS, RMV_DOC_IDS) "
+    "FROM crash_persons"
+)
+LOCALITY_FATAL_COUNTS_SQL = f"""
+SELECT coalesce(LCLTY_NAME, 'NA') AS LCLTY_NAME, count(*) AS records,
+       sum(CASE WHEN NUMB_FATAL_INJR = 0 THEN 0 ELSE 1 END)::BIGINT AS fatal_records,
+       sum(CASE WHEN NUMB_FATAL_INJR = 0 THEN 0 ELSE 1 END) / count(*) AS fatal_share
+FROM ({DISTINCT_RECORDS_SQL}) GROUP BY 1
+"""
+WEEKLY_TIMELY_COUNTS_SQL = f"""
+WITH t AS (SELECT *, {crash_timestamp_sql('CRASH_DATETIME')} AS crash_ts FROM crash_persons),
+timely AS (
+  SELECT DISTINCT * EXCLUDE (CRASH_STATUS, X, Y, AADT, STREETNAME, POLC_AGNCY_TYPE_DESCR, CRASH_RPT_IDS, RMV_DOC_IDS)
+  FROM t
+  WHERE crash_ts IS NOT NULL AND epoch_us(RPT_RECEIVED_TS) - epoch_us(crash_ts) <= {LATE_AFTER_DAYS} * 86400000000
+)
+SELECT date_trunc('week', crash_ts)::DATE AS week, coalesce(LCLTY_NAME, 'NA') AS LCLTY_NAME, count(*) AS records,
+       sum(CASE WHEN NUMB_FATAL_INJR = 0 THEN 0 ELSE 1 END)::BIGINT AS fatal_records
+FROM timely GROUP BY 1, 2
+"""
