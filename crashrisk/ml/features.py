@@ -150,3 +150,40 @@ def decode_rows(indexer: StringIndexerModel, encoded: DataFrame, features: list[
     for decoder in index_decoders(indexer, features):
         encoded = decoder.transform(encoded)
     return encoded
+
+
+def _prepared_records_sql() -> str:
+    from crashrisk.operators.prepare import PREPARED_RECORDS_SQL
+
+    return PREPARED_RECORDS_SQL
+
+
+def _encode_sql(source: str, id_cols: str, value_of) -> str:
+    lookups = ",\n    ".join(
+        f"coalesce((SELECT idx FROM v WHERE v.slot = {i} AND v.value = {value_of(c)}), "
+        f"(SELECT size FROM sizes WHERE sizes.slot = {i}))"
+        for i, c in enumerate(FEATURES)
+    )
+    return f"""
+WITH v AS ({CATEGORY_VOCABULARY_SQL}),
+sizes AS (SELECT slot, count(*) AS size FROM v GROUP BY slot),
+src AS ({source})
+SELECT {id_cols}, [
+    {lookups}
+  ]::DOUBLE[] AS features
+FROM src
+"""
+
+
+# Reference SQL (DuckDB dialect) for encoding prepared rows and scenarios with
+# the vocabulary of all prepared rows.
+ENCODE_TRAINING_SET_SQL = _encode_sql(
+    _prepared_records_sql(),
+    "CRASH_NUMB, PERS_NUMB, FATALITY_BIN::DOUBLE AS label",
+    lambda c: f"CAST(src.{c} AS VARCHAR)",
+)
+ENCODE_SCENARIOS_SQL = _encode_sql(
+    "SELECT * FROM crash_scenarios",
+    "SCENARIO_ID",
+    lambda c: f"coalesce(src.{c}, 'NA')",
+)
