@@ -84,11 +84,6 @@ def fill_scenario_features(scenarios: DataFrame) -> DataFrame:
     )
 
 
-def labelled_records(persons: DataFrame) -> DataFrame:
-    """Distinct records with their ``FATALITY_BIN`` label, all record columns kept."""
-    return distinct_records(persons).withColumn("FATALITY_BIN", fatality_label("NUMB_FATAL_INJR"))
-
-
 # Reference SQL (DuckDB dialect) for the prepared records, over a view named
 # crash_persons; other reports build on it as a CTE named ``prepared``.
 PREPARED_RECORDS_SQL = r"""

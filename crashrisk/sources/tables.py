@@ -60,7 +60,3 @@ def search_requests_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persons_path(data_dir: str) -> str:
     return _table_path(data_dir, "crash_persons")
-
-
-def scenarios_path(data_dir: str) -> str:
-    return _table_path(data_dir, "crash_scenarios")
