@@ -163,8 +163,8 @@ def quarantine_invalid_records_job(spark, data_dir):
     persons = persons_in(spark, data_dir)
     valid, bad = quality.split_valid(persons)
     base = job_dir(spark, "quarantine")  # a new folder per run: earlier results may still be read
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
-    valid.write.mode("overwrite").parquet(f"{base}/valid")
+    bad.write.parquet(f"{base}/quarantine")
+    valid.write.parquet(f"{base}/valid")
     return spark.read.parquet(f"{base}/quarantine")
 
 
@@ -424,7 +424,7 @@ def model_roundtrip_job(spark, data_dir):
     """Fit, save, reload in a separate step, and score every scenario with both copies."""
     m = fatality_model(spark, data_dir, refit=True)
     path = job_dir(spark, "model_roundtrip")
-    m.pipeline.write().overwrite().save(path)
+    m.pipeline.write().save(path)
     loaded = PipelineModel.load(path)
     scen = with_string_features(fill_scenario_features(scenarios_in(spark, data_dir)))
     a = score(m.pipeline, scen).select("SCENARIO_ID", F.col("p_fatal").alias("p_saved"))
@@ -501,10 +501,15 @@ def smoothing_grid_search_job(spark, data_dir, grid=SMOOTHING_GRID, k: int = CV_
 
 
 def export_cleaned_csv_job(spark, data_dir):
-    """Write the prepared rows as headed CSV files (replacing earlier output) and read them back."""
+    """Write the prepared rows as a new version of the headed CSV export and read it back.
+
+    Each run adds a version folder under the input's export place; earlier
+    versions are left for their readers, never deleted.
+    """
     from crashrisk.sources.csv_files import read_csv, write_csv
+    from crashrisk.workspace import new_version
 
-    path = job_dir(spark, "exports/cleaned_csv", input_signature(spark, persons_path(data_dir)))
+    path = new_version(job_dir(spark, "exports/cleaned_csv", input_signature(spark, persons_path(data_dir))))
     write_csv(_prepared(spark, data_dir), path)
     return read_csv(spark, path, PREPARED_SCHEMA)
 

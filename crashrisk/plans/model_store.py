@@ -23,12 +23,11 @@ from crashrisk.operators.prepare import distinct_records, prepare_columns, recor
 from crashrisk.operators.sampling import holdout_split
 from crashrisk.schema import PERSON_SCHEMA, PREPARED_SCHEMA, RECORD_COLUMNS
 from crashrisk.sources.tables import persons_path, read_persons
-from crashrisk.workspace import input_signature, job_dir, path_exists
+from crashrisk.workspace import completed_version, input_signature, job_dir, new_version
 
 
 def write_prepared(prepared: DataFrame, path: str) -> None:
-    # Overwrite only replaces a partial write left by a failed attempt.
-    prepared.write.mode("overwrite").parquet(path)
+    prepared.write.parquet(path)
 
 
 _RECORD_SCHEMA = T.StructType(
@@ -48,10 +47,12 @@ def record_table(spark: SparkSession, data_dir: str, with_key: bool = False) ->
     changed input files give a new signature and so a new table.
     """
     src = persons_path(data_dir)
-    path = job_dir(spark, "records", input_signature(spark, src))
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    base = job_dir(spark, "records", input_signature(spark, src))
+    path = completed_version(spark, base)
+    if path is None:
+        path = new_version(base)
         records = distinct_records(read_persons(spark, src))
-        records.select("*", record_key(records).alias("record_key")).write.mode("overwrite").parquet(path)
+        records.select("*", record_key(records).alias("record_key")).write.parquet(path)
     table = spark.read.schema(_RECORD_SCHEMA).parquet(path)
     return table if with_key else table.drop("record_key")
 
@@ -74,8 +75,10 @@ def prepared_table(spark: SparkSession, data_dir: str, with_key: bool = False, w
     (``with_datetime``), for reports on parsed crash times.
     """
     src = persons_path(data_dir)
-    path = job_dir(spark, "prepared", input_signature(spark, src))
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    base = job_dir(spark, "prepared", input_signature(spark, src))
+    path = completed_version(spark, base)
+    if path is None:
+        path = new_version(base)
         records = record_table(spark, data_dir, with_key=True)
         prepared = records.select(*prepare_columns(), "record_key", F.col("CRASH_DATETIME").alias("raw_CRASH_DATETIME"))
         write_prepared(prepared, path)
@@ -116,8 +119,8 @@ def fit_pipeline(prepared_split: DataFrame, vocabulary_rows: DataFrame | None =
     return PipelineModel(stages=[indexer, assembler, nb])
 
 
-# Pipelines already loaded in this process, by saved path.
-_LOADED: dict[str, PipelineModel] = {}
+# Pipelines already loaded or fitted in this process, by model folder: (version, pipeline).
+_LOADED: dict[str, tuple[str, PipelineModel]] = {}
 
 
 def fatality_model(spark: SparkSession, data_dir: str, refit: bool = False) -> FatalityModel:
@@ -126,16 +129,18 @@ def fatality_model(spark: SparkSession, data_dir: str, refit: bool = False) -> F
     A saved model is loaded once per process and kept, so a series of
     scoring jobs over the same input pays for one load.
     """
-    sig = input_signature(spark, persons_path(data_dir))
-    path = job_dir(spark, "fatality_model", sig)
+    base = job_dir(spark, "fatality_model", input_signature(spark, persons_path(data_dir)))
     split = holdout_split(prepared_table(spark, data_dir))
     if not refit:
-        if path in _LOADED:
-            return FatalityModel(_LOADED[path], split, path)
-        if path_exists(spark, f"{path}/metadata"):
-            _LOADED[path] = PipelineModel.load(path)
-            return FatalityModel(_LOADED[path], split, path)
+        if base in _LOADED:
+            path, pipeline = _LOADED[base]
+            return FatalityModel(pipeline, split, path)
+        path = completed_version(spark, base, marker="metadata")
+        if path is not None:
+            _LOADED[base] = (path, PipelineModel.load(path))
+            return FatalityModel(_LOADED[base][1], split, path)
     pipeline = fit_pipeline(split)
-    pipeline.write().overwrite().save(path)
-    _LOADED[path] = pipeline
+    path = new_version(base)
+    pipeline.write().save(path)
+    _LOADED[base] = (path, pipeline)
     return FatalityModel(pipeline, split, path)

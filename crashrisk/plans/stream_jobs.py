@@ -15,6 +15,7 @@ from crashrisk.streaming.person_stream import (
     ingest_person_stream,
     locality_fatal_counts,
     person_stream,
+    read_aggregate,
     run_aggregate,
     weekly_timely_counts,
 )
@@ -34,11 +35,11 @@ def stream_locality_fatal_counts_job(spark: SparkSession, data_dir: str) -> Data
     ensure_checkpoint_dir(spark)
     base = job_dir(spark, "streams/locality_counts")
     run_aggregate(locality_fatal_counts(person_stream(spark, data_dir, PERSON_FILES)), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    return read_aggregate(spark, f"{base}/out")
 
 
 def stream_weekly_timely_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     base = job_dir(spark, "streams/weekly_counts")
     run_aggregate(weekly_timely_counts(person_stream(spark, data_dir, PERSON_FILES)), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    return read_aggregate(spark, f"{base}/out")

@@ -4,8 +4,9 @@ The export lands as Parquet files in a folder. Each job reads that folder as
 a file stream with a declared schema, keeps its progress and state in a
 checkpoint folder on shared storage, and can be stopped and restarted at any
 point: the file source's log and the state store make every file count
-exactly once, and the sinks are either the exactly-once file sink or an
-idempotent per-batch overwrite.
+exactly once, and the sinks are either the exactly-once file sink or a
+complete table written to a new folder per batch (read back with
+``read_aggregate``).
 
 De-duplication is streaming ``dropDuplicates`` over every record column, so
 a copy that arrives months later is still recognised. There is deliberately
@@ -19,6 +20,8 @@ checkpoints, so it is bounded by cluster disk rather than executor memory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,15 +90,46 @@ def ingest_person_stream(
     return _run(writer, run_until_idle)
 
 
-def _overwrite_each_batch(out_dir: str):
+def _versioned_batches(out_dir: str):
+    """foreachBatch writer: each batch's complete table goes to a new folder.
+
+    Folders are named by zero-padded batch id, so the newest finished one is
+    the current table; a batch replayed after a restart writes another copy
+    of the same table. Superseded folders written by this run are removed;
+    nothing else ever is.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The complete result of every batch replaces the previous one, so
-        # replaying a batch after a restart writes the same table again.
-        batch.write.mode("overwrite").parquet(out_dir)
+        path = f"{out_dir.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
+        batch.write.parquet(path)
+        spark = batch.sparkSession
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for old in written:
+            jpath = jvm.org.apache.hadoop.fs.Path(old)
+            jpath.getFileSystem(conf).delete(jpath, True)
+        written[:] = [path]
 
     return write
 
 
+def read_aggregate(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current table kept by ``run_aggregate`` in ``out_dir``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(conf)
+    done = sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(root)
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    if not done:
+        raise FileNotFoundError(f"no finished table under {out_dir}")
+    return spark.read.parquet(done[-1])
+
+
 def locality_fatal_counts(stream: DataFrame) -> DataFrame:
     """Running records, fatal records and fatal share per locality of distinct records."""
     records = distinct_record_stream(stream)
@@ -142,7 +176,7 @@ def run_aggregate(aggregated: DataFrame, out_dir: str, checkpoint_dir: str, run_
     writer = (
         aggregated.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_overwrite_each_batch(out_dir))
+        .foreachBatch(_versioned_batches(out_dir))
     )
     return _run(writer, run_until_idle)
 

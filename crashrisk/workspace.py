@@ -88,3 +88,31 @@ def materialize(df):
     path = job_dir(spark, "tables")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _children(spark: SparkSession, base: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = jpath.getFileSystem(conf)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def completed_version(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
+    """A finished version folder under ``base`` (one holding ``marker``), or None.
+
+    Shared tables and models are never overwritten: each write goes to a new
+    version folder, and readers take a finished one. Versions of the same
+    input are identical, so any finished one will do.
+    """
+    for child in _children(spark, base):
+        if path_exists(spark, f"{child}/{marker}"):
+            return child
+    return None
+
+
+def new_version(base: str) -> str:
+    """A new, unused version folder under ``base``."""
+    return f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"

@@ -24,7 +24,6 @@ def test_round_trip_keeps_awkward_text(spark):
     df = spark.createDataFrame(list(enumerate(values)), schema)
     path = f"{_scratch()}/out"
     write_csv(df, path)
-    write_csv(df, path)  # replaces earlier output at the same place
     back = read_csv(spark, path, schema)
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
 

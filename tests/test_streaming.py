@@ -13,6 +13,7 @@ from crashrisk.streaming.person_stream import (
     ingest_person_stream,
     locality_fatal_counts as stream_locality_counts,
     person_stream,
+    read_aggregate,
     run_aggregate,
     weekly_timely_counts,
 )
@@ -80,7 +81,7 @@ def test_locality_counts_equal_the_batch_report(spark, odd_dir):
     for p in parts[1:]:
         _copy_into(spark, p, inbox)
     run_aggregate(stream_locality_counts(person_stream(spark, inbox, max_files_per_trigger=1)), f"{out}/table", f"{out}/ck")
-    got = spark.read.parquet(f"{out}/table")
+    got = read_aggregate(spark, f"{out}/table")
     expected = locality_fatal_counts(prepare_records(persons))
     cols = ["LCLTY_NAME", "records", "fatal_records", "fatal_share"]
     assert _rows(got, cols) == _rows(expected, cols)
@@ -91,7 +92,7 @@ def test_weekly_counts_leave_out_late_rows(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="run-")
     persons.write.parquet(f"{folder}/in")
     run_aggregate(weekly_timely_counts(person_stream(spark, f"{folder}/in")), f"{folder}/table", f"{folder}/ck")
-    got = spark.read.parquet(f"{folder}/table")
+    got = read_aggregate(spark, f"{folder}/table")
     ts = crash_timestamp("CRASH_DATETIME")
     delay = delay_micros(F.col("RPT_RECEIVED_TS"), ts)
     timely = persons.where(ts.isNotNull() & (delay <= 30 * 86_400 * 1_000_000))
