@@ -56,7 +56,10 @@ def stable_centres(points: DataFrame, k: int, seed: int = KMEANS_SEED) -> list[t
     the points nearest to it, ties to the lower id) and, if rounding in the
     fitted distances left it short, a few more Lloyd passes finish the job.
     """
-    vec = VectorAssembler(inputCols=["LAT", "LON"], outputCol="xy").transform(points).select("xy")
+    # Sorting within partitions fixes the row order the seeded initialisation
+    # samples from, so a rerun over the same points finds the same centres.
+    ordered = points.sortWithinPartitions("LAT", "LON", "CRASH_NUMB")
+    vec = VectorAssembler(inputCols=["LAT", "LON"], outputCol="xy").transform(ordered).select("xy")
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for attempt in range(5):
