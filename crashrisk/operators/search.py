@@ -313,21 +313,25 @@ def batch_search_counts(persons: DataFrame, requests: DataFrame, records: DataFr
     )
 
 
-def record_counts(persons: DataFrame, **criteria) -> DataFrame:
+def record_counts(persons: DataFrame, records: DataFrame | None = None, **criteria) -> DataFrame:
     """Raw rows, distinct records, and records and projections matching a search.
 
-    One de-duplicating aggregation carries each record's copy count, so raw
-    rows, distinct records and matching records come out of the same pass.
+    ``records``, when given, are the already de-duplicated records of
+    ``persons``. The four counts are one-row aggregates combined by a tagged
+    union and a pivot into a single row, without joining them.
     """
     pred = criteria_predicate(**criteria)
-    records = drop_unused_columns(persons)
-    counted = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.agg(
-        F.sum("copies").cast("bigint").alias("raw_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_records"),
-        F.count_if(pred).cast("bigint").alias("search_records"),
-        F.count_distinct(F.when(pred, F.struct(*SEARCH_COLUMNS))).cast("bigint").alias("search_rows"),
-    )
+    records = distinct_records(persons) if records is None else records
+    matching = records.filter(pred)
+    parts = [
+        persons.agg(F.count(F.lit(1)).alias("n")).select(F.lit("raw_rows").alias("k"), "n"),
+        records.agg(F.count(F.lit(1)).alias("n")).select(F.lit("distinct_records").alias("k"), "n"),
+        matching.agg(F.count(F.lit(1)).alias("n")).select(F.lit("search_records").alias("k"), "n"),
+        search_projection(matching).agg(F.count(F.lit(1)).alias("n")).select(F.lit("search_rows").alias("k"), "n"),
+    ]
+    names = ["raw_rows", "distinct_records", "search_records", "search_rows"]
+    counts = reduce(lambda a, b: a.unionByName(b), parts)
+    return counts.groupBy().pivot("k", names).agg(F.first("n")).select(*[F.col(c).cast("bigint") for c in names])
 
 
 # --- reference SQL (DuckDB dialect, where LIKE has no escape character) ----------------------

@@ -97,7 +97,7 @@ def preview_matches_job(spark, data_dir):
 
 
 def record_counts_job(spark, data_dir):
-    return search.record_counts(persons_in(spark, data_dir), **EXAMPLE_SEARCH)
+    return search.record_counts(persons_in(spark, data_dir), record_table(spark, data_dir), **EXAMPLE_SEARCH)
 
 
 def batch_search_counts_job(spark, data_dir):
