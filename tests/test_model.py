@@ -187,3 +187,21 @@ def test_area_condition_scores_cover_every_record(spark, small_dir, model):
     assert all(0.0 <= r["mean_p_fatal"] <= 1.0 and 0.0 <= r["fatal_share"] <= 1.0 for r in rows)
     rates = {tuple(r[:3]): r["fatal_share"] for r in jobs.area_condition_rates_job(spark, small_dir).collect()}
     assert {tuple(r[:3]): r["fatal_share"] for r in rows} == rates
+
+
+def test_holdout_share_holds_in_every_large_locality(spark, data_root):
+    split = jobs.holdout_split_job(spark, f"{data_root}/sf0.1")
+    prepared = jobs.prepare_records_job(spark, f"{data_root}/sf0.1").select("CRASH_NUMB", "PERS_NUMB", "LCLTY_NAME")
+    assert split.count() == prepared.count()
+    from crashrisk.operators.sampling import holdout_split
+    from crashrisk.plans.model_store import prepared_table
+
+    share = (
+        holdout_split(prepared_table(spark, f"{data_root}/sf0.1"))
+        .groupBy("LCLTY_NAME")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("is_test").cast("double")).alias("share"))
+        .where(F.col("n") >= 10_000)
+        .collect()
+    )
+    assert share, "expected at least one locality with 10,000 rows"
+    assert all(abs(r["share"] - 0.34) <= 0.05 for r in share)

@@ -122,3 +122,11 @@ def test_batch_counts_equal_one_search_at_a_time(spark, small_dir):
         records = search.search_records(search.drop_unused_columns(persons), search.criteria_predicate(**crit)).count()
         rows = search.search_crashes(persons, **crit).count()
         assert got[sid] == (records, rows), sid
+
+
+def test_preview_is_the_same_whatever_the_input_layout(spark, small_dir):
+    persons = persons_in(spark, small_dir)
+    a = search.preview_matches(search.search_crashes(persons, locality="HARBORVIEW", weather="Clear")).collect()
+    shuffled = persons.repartition(7, "PERS_NUMB").sortWithinPartitions(F.col("CRASH_NUMB").desc())
+    b = search.preview_matches(search.search_crashes(shuffled, locality="HARBORVIEW", weather="Clear")).collect()
+    assert a == b and [r["rank"] for r in a] == list(range(1, len(a) + 1)) and len(a) == 20
