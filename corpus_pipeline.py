@@ -18,15 +18,15 @@ from crashrisk.workspace import materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge_quality(docs, docs.columns).where("kept").select(*docs.columns)
+    return quality.judge_quality(docs, docs.columns).where("verdict.kept").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; one row of each id."""
+    """The document with the smallest id of each group of near-duplicates, one row of each id; rows without an id stay."""
     prints = near_duplicates.simhash_fingerprints(docs, SIMHASH_SHINGLE_WORDS)
     groups = near_duplicates.near_duplicate_groups(prints, SIMHASH_MAX_DISTANCE)
     first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 #: One hash of this many is kept.
-KEPT_OF = 8
+KEPT_OF = 4
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 

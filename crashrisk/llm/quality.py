@@ -192,7 +192,7 @@ def measured(docs: DataFrame, models: dict[str | None, list[Level]], text_col: s
 
 
 def judge_quality(docs: DataFrame, carry: list[str], band_width: float = 8.0, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The ``carry`` columns of every document with its counts, ``bits``, ``base_failed`` and ``kept``.
+    """Structs ``row``, the ``carry`` columns of every document, and ``verdict``: its counts, ``bits``, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 20 words, or over 30 % of the words in repeated
     eight-word runs. Other documents are kept if their bits a word lie within
@@ -209,4 +209,4 @@ def judge_quality(docs: DataFrame, carry: list[str], band_width: float = 8.0, te
     bands = quartiles.select(F.col("lang").alias("band_lang"), (F.col("q")[1] - reach).alias("lowest"), (F.col("q")[1] + reach).alias("highest"))
     judged = scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
     kept = ~failed & F.coalesce(F.col("measures.bits").between(F.col("lowest"), F.col("highest")), F.lit(False))
-    return judged.select("row.*", "measures.*", failed.alias("base_failed"), kept.alias("kept"))
+    return judged.select("row", F.struct("measures.*", failed.alias("base_failed"), kept.alias("kept")).alias("verdict"))

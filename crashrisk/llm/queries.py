@@ -63,7 +63,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, perplexity and verdict of the quality rules for every document."""
-    return quality.judge_quality(documents_in(spark, data_dir), ["doc_id"]).select("doc_id", *quality.COUNTS, "base_failed", "kept", "bits")
+    judged = quality.judge_quality(documents_in(spark, data_dir), ["doc_id"])
+    return judged.select("row.doc_id", *(f"verdict.{c}" for c in (*quality.COUNTS, "base_failed", "kept", "bits")))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
