@@ -207,6 +207,6 @@ def judge_quality(docs: DataFrame, carry: list[str], band_width: float = 8.0, te
     quartiles = scored.where(~failed).groupBy("lang").agg(F.percentile_approx("measures.bits", [0.25, 0.5, 0.75], 1000).alias("q"))
     reach = F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.2)) * band_width
     bands = quartiles.select(F.col("lang").alias("band_lang"), (F.col("q")[1] - reach).alias("lowest"), (F.col("q")[1] + reach).alias("highest"))
-    judged = scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+    judged = scored.join(materialize(bands), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
     kept = ~failed & F.coalesce(F.col("measures.bits").between(F.col("lowest"), F.col("highest")), F.lit(False))
     return judged.select("row", F.struct("measures.*", failed.alias("base_failed"), kept.alias("kept")).alias("verdict"))
