@@ -88,16 +88,14 @@ def crash_timestamp(c: Column | str) -> Column:
     return let(crash_timestamp_parts(c), build)
 
 
-_EPOCH = "1970-01-01 00:00:00"
-
-
 def utc_micros(wall_clock: Column) -> Column:
     """Microseconds since the epoch of a wall-clock time read as UTC.
 
-    A difference of two wall-clock times, so it involves no time zone and does
-    not change with the session's settings.
+    Put together from the date and the time of day, whole seconds only, so no
+    time zone is involved and the session's settings don't matter.
     """
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), wall_clock)
+    day = F.unix_date(wall_clock.cast("date")).cast("long")
+    return (day * 86_400 + F.hour(wall_clock) * 3600 + F.minute(wall_clock) * 60 + F.second(wall_clock)) * 1_000_000
 
 
 def delay_micros(received: Column, wall_clock: Column) -> Column:

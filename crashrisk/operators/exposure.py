@@ -5,6 +5,8 @@ it says nothing about how often they happen. Traffic volume is the natural
 denominator: the export carries AADT, the annual average daily traffic at
 the crash site. For each locality:
 
+* spellings of a locality or street that differ in capitals or outer spaces
+  are one (names are given in capitals);
 * a site is a street of the locality (crash rows without a street carry no
   site traffic and are left out of the rate, but still counted in
   ``crashes``);
@@ -33,8 +35,8 @@ from crashrisk.schema import MISSING
 def crash_sites(persons: DataFrame) -> DataFrame:
     """One row per crash: locality, street, mean reported AADT, fatal flag, crash date."""
     return persons.groupBy("CRASH_NUMB").agg(
-        F.coalesce(F.min("LCLTY_NAME"), F.lit(MISSING)).alias("LCLTY_NAME"),
-        F.min("STREETNAME").alias("STREETNAME"),
+        F.coalesce(F.min(F.upper(F.trim("LCLTY_NAME"))), F.lit(MISSING)).alias("LCLTY_NAME"),
+        F.min(F.upper(F.trim("STREETNAME"))).alias("STREETNAME"),
         F.avg("AADT").alias("aadt"),
         F.coalesce(F.max((F.col("NUMB_FATAL_INJR") > 0).cast("int")), F.lit(0)).alias("fatal"),
         F.min(F.to_date(crash_timestamp("CRASH_DATETIME"))).alias("crash_date"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 KMEANS_SEED = 20
 MAX_ITERATIONS = 1000
 MAX_REFINEMENTS = 50
-CENTRE_TOLERANCE = 1e-9
+CENTRE_TOLERANCE = 1e-7
 
 
 def crash_points(persons: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _means(points: DataFrame, centres) -> dict[int, tuple[float, float]]:
 def stable_centres(points: DataFrame, k: int, seed: int = KMEANS_SEED) -> list[tuple[float, float]]:
     """k centres at which Lloyd's iteration is a fixed point, none empty.
 
-    ``KMeans`` runs with tolerance 0, so it stops only when no centre moves;
+    ``KMeans`` runs until no centre moves by more than ``CENTRE_TOLERANCE``;
     one exact pass then confirms the fixed point (every centre is the mean of
     the points nearest to it, ties to the lower id) and, if rounding in the
     fitted distances left it short, a few more Lloyd passes finish the job.
@@ -63,7 +63,7 @@ def stable_centres(points: DataFrame, k: int, seed: int = KMEANS_SEED) -> list[t
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for attempt in range(5):
-            model = KMeans(k=k, seed=seed + attempt, maxIter=MAX_ITERATIONS, tol=0.0, featuresCol="xy").fit(vec)
+            model = KMeans(k=k, seed=seed + attempt, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, featuresCol="xy").fit(vec)
             centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
             for _ in range(MAX_REFINEMENTS):
                 means = _means(points, centres)

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from crashrisk.functions.labels import fatality_label
 from crashrisk.functions.text import datetime_parts, first_driver_factor
-from crashrisk.schema import FEATURES, MISSING, FULL_DROP_LIST, PREPARED_COLUMNS
+from crashrisk.schema import FEATURES, MISSING, PREPARED_COLUMNS, UNUSED_EXPORT_COLUMNS
 
 _STRING_PREPARED = set(PREPARED_COLUMNS) - {"CRASH_NUMB", "PERS_NUMB", "DISTRICT_NUM", "DRIVER_AGE", "FATALITY_BIN"}
 
 
-def drop_unused_columns(persons: DataFrame, names: list[str] = FULL_DROP_LIST) -> DataFrame:
+def drop_unused_columns(persons: DataFrame, names: list[str] = UNUSED_EXPORT_COLUMNS) -> DataFrame:
     """Remove the export columns the analysis never uses; absent names are ignored."""
     return persons.drop(*names)
 

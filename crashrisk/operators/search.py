@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashrisk.functions.text import clean_vehicle_entry, fold_case, vehicle_entries
-from crashrisk.operators.joins import broadcast_if_small
 from crashrisk.operators.prepare import distinct_records, drop_unused_columns
 from crashrisk.schema import CRITERION_COLUMNS, SEARCH_COLUMNS
 from crashrisk.workspace import materialize
@@ -273,7 +272,7 @@ def batch_search_counts(persons: DataFrame, requests: DataFrame, records: DataFr
         q_c = q.filter(F.col("drive") == req)
         m = matches[req]
         q_vals = q_c.join(m, q_c[req] == m["crit"]).drop("crit")
-        pairs = groups.join(broadcast_if_small(q_vals), groups[value_col] == q_vals["value"]).drop("value")
+        pairs = groups.join(q_vals, groups[value_col] == q_vals["value"]).drop("value")
         pair_parts.append(pairs)
     pairs = reduce(lambda a, b: a.unionByName(b), pair_parts).filter(match_all())
     per_projection = pairs.groupBy("q_key", *SEARCH_COLUMNS).agg(F.sum("n").alias("n"))
@@ -304,7 +303,7 @@ def batch_search_counts(persons: DataFrame, requests: DataFrame, records: DataFr
     )
     return (
         reqs.select("SEARCH_ID", "q_key")
-        .join(broadcast_if_small(keyed), "q_key", "left")
+        .join(keyed, "q_key", "left")
         .select(
             "SEARCH_ID",
             F.coalesce("matched_records", F.lit(0)).cast("bigint").alias("matched_records"),

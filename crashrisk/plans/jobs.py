@@ -1,8 +1,8 @@
 """End-to-end jobs over a data folder holding ``crash_persons``, ``crash_scenarios``
 and ``crash_searches``. Each takes (spark, data_dir) and returns a DataFrame.
 
-Report jobs are single lazy plans over the raw table. Model jobs share the
-prepared table and fitted pipeline of ``model_store``, written under the
+Report jobs are single lazy plans over the prepared table of ``model_store``.
+Model jobs share that table and the fitted pipeline. Both are written under the
 session's checkpoint folder.
 """
 
@@ -38,8 +38,8 @@ from crashrisk.operators.prepare import (
 from crashrisk.operators.sampling import fold_of, holdout_split, stratified_sample
 from crashrisk.plans.model_store import fatality_model, labelled_for_training, prepared_table, record_table
 from crashrisk.schema import EXAMPLE_SEARCH, FEATURES, INDEX_COLUMNS, MISSING, PREPARED_SCHEMA, DEMO_SCENARIO
-from crashrisk.sources.tables import persons_in, persons_path, scenarios_in, search_requests_in
-from crashrisk.workspace import input_signature, job_dir
+from crashrisk.sources.tables import persons_in, scenarios_in, search_requests_in
+from crashrisk.workspace import job_dir
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,15 +501,16 @@ def smoothing_grid_search_job(spark, data_dir, grid=SMOOTHING_GRID, k: int = CV_
 
 
 def export_cleaned_csv_job(spark, data_dir):
-    """Write the prepared rows as a new version of the headed CSV export and read it back.
+    """Write the prepared rows as the newest version of the headed CSV export and read it back.
 
-    Each run adds a version folder under the input's export place; earlier
-    versions are left for their readers, never deleted.
+    Each run adds a version folder at the export's fixed place, from which
+    ``completed_version`` gives the newest finished one; earlier versions are
+    left for their readers, never deleted.
     """
     from crashrisk.sources.csv_files import read_csv, write_csv
     from crashrisk.workspace import new_version
 
-    path = new_version(job_dir(spark, "exports/cleaned_csv", input_signature(spark, persons_path(data_dir))))
+    path = new_version(job_dir(spark, "exports", "cleaned_csv"))
     write_csv(_prepared(spark, data_dir), path)
     return read_csv(spark, path, PREPARED_SCHEMA)
 

@@ -23,7 +23,7 @@ from crashrisk.operators.prepare import distinct_records, prepare_columns, recor
 from crashrisk.operators.sampling import holdout_split
 from crashrisk.schema import PERSON_SCHEMA, PREPARED_SCHEMA, RECORD_COLUMNS
 from crashrisk.sources.tables import persons_path, read_persons
-from crashrisk.workspace import completed_version, input_signature, job_dir, new_version
+from crashrisk.workspace import FINISHED, completed_version, input_signature, job_dir, mark_finished, new_version
 
 
 def write_prepared(prepared: DataFrame, path: str) -> None:
@@ -135,12 +135,13 @@ def fatality_model(spark: SparkSession, data_dir: str, refit: bool = False) -> F
         if base in _LOADED:
             path, pipeline = _LOADED[base]
             return FatalityModel(pipeline, split, path)
-        path = completed_version(spark, base, marker="metadata")
+        path = completed_version(spark, base, marker=FINISHED)
         if path is not None:
             _LOADED[base] = (path, PipelineModel.load(path))
             return FatalityModel(_LOADED[base][1], split, path)
     pipeline = fit_pipeline(split)
     path = new_version(base)
     pipeline.write().save(path)
+    mark_finished(spark, path)
     _LOADED[base] = (path, pipeline)
     return FatalityModel(pipeline, split, path)

@@ -11,35 +11,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashrisk.sources.tables import persons_path
 from crashrisk.streaming.person_stream import (
     ingest_person_stream,
     locality_fatal_counts,
-    person_stream,
     read_aggregate,
     run_aggregate,
+    stored_person_stream,
     weekly_timely_counts,
 )
 from crashrisk.workspace import ensure_checkpoint_dir, job_dir
 
-PERSON_FILES = "crash_persons.parquet"
-
 
 def ingest_person_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     base = job_dir(spark, "streams/ingest")
-    ingest_person_stream(person_stream(spark, data_dir, PERSON_FILES), f"{base}/curated", f"{base}/checkpoint")
+    ingest_person_stream(stored_person_stream(spark, persons_path(data_dir)), f"{base}/curated", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/curated")
 
 
 def stream_locality_fatal_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     base = job_dir(spark, "streams/locality_counts")
-    run_aggregate(locality_fatal_counts(person_stream(spark, data_dir, PERSON_FILES)), f"{base}/out", f"{base}/checkpoint")
+    run_aggregate(locality_fatal_counts(stored_person_stream(spark, persons_path(data_dir))), f"{base}/out", f"{base}/checkpoint")
     return read_aggregate(spark, f"{base}/out")
 
 
 def stream_weekly_timely_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     base = job_dir(spark, "streams/weekly_counts")
-    run_aggregate(weekly_timely_counts(person_stream(spark, data_dir, PERSON_FILES)), f"{base}/out", f"{base}/checkpoint")
+    run_aggregate(weekly_timely_counts(stored_person_stream(spark, persons_path(data_dir))), f"{base}/out", f"{base}/checkpoint")
     return read_aggregate(spark, f"{base}/out")

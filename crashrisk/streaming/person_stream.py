@@ -29,6 +29,7 @@ from crashrisk.functions.labels import fatality_label
 from crashrisk.functions.timestamps import crash_timestamp, crash_timestamp_sql, delay_micros
 from crashrisk.operators.prepare import drop_unused_columns
 from crashrisk.schema import MISSING, PERSON_SCHEMA
+from crashrisk.workspace import is_folder
 
 LATE_AFTER_DAYS = 30
 _DAY_MICROS = 86_400 * 1_000_000
@@ -46,6 +47,14 @@ def person_stream(
     return reader.parquet(folder)
 
 
+def stored_person_stream(spark: SparkSession, table: str) -> DataFrame:
+    """The files of a stored table as a stream, whether ``table`` is a folder of part files or one file."""
+    if is_folder(spark, table):
+        return person_stream(spark, table)
+    folder, _, name = table.rpartition("/")
+    return person_stream(spark, folder, name)
+
+
 def distinct_record_stream(stream: DataFrame) -> DataFrame:
     """Records never seen before in the stream, unused export columns removed."""
     return drop_unused_columns(stream).dropDuplicates()

@@ -1,21 +1,27 @@
 """Where jobs keep what they write: prepared tables, models, exports, stream state.
 
 Everything goes under the session's ``spark.checkpoint.dir``, which on a
-cluster must name a shared, fault-tolerant folder (HDFS, S3, ...). The
-library never falls back to a machine-local folder: a missing setting is an
-error, because a job that writes to one executor's disk does not survive the
-loss of that executor.
+cluster must name a shared, fault-tolerant folder (HDFS, S3, ...). A missing
+setting is an error there, because a job that writes to one executor's disk does
+not survive the loss of that executor. Only a local-mode session, which has no
+other machine, gets a scratch folder of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+#: Raise this when prepared tables or models change, so that older ones are not reused.
+FORMAT = "2"
+FINISHED = "_FINISHED"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -46,11 +52,11 @@ def input_signature(spark: SparkSession, *paths: str) -> str:
 
     Built from each file's path, length and modification time, read through
     the Hadoop file system, so saved models and tables are reused only for
-    the exact input they were built from.
+    the exact input they were built from, and by code with the same ``FORMAT``.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256()
+    h = hashlib.sha256(FORMAT.encode())
     for p in paths:
         jpath = jvm.org.apache.hadoop.fs.Path(p)
         fs = jpath.getFileSystem(conf)
@@ -69,6 +75,17 @@ def job_dir(spark: SparkSession, kind: str, key: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/{kind}/{key or uuid.uuid4().hex}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Put an empty ``FINISHED`` file into a folder whose content is complete."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{FINISHED}")
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath).close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -101,18 +118,17 @@ def _children(spark: SparkSession, base: str) -> list[str]:
 
 
 def completed_version(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
-    """A finished version folder under ``base`` (one holding ``marker``), or None.
+    """The newest finished version folder under ``base`` (one holding ``marker``), or None.
 
     Shared tables and models are never overwritten: each write goes to a new
-    version folder, and readers take a finished one. Versions of the same
-    input are identical, so any finished one will do.
+    version folder, and readers take the newest finished one.
     """
-    for child in _children(spark, base):
+    for child in reversed(_children(spark, base)):
         if path_exists(spark, f"{child}/{marker}"):
             return child
     return None
 
 
 def new_version(base: str) -> str:
-    """A new, unused version folder under ``base``."""
-    return f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"
+    """A new, unused version folder under ``base``; names sort by time."""
+    return f"{base.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
