@@ -1,10 +1,10 @@
 """Quality rules for documents: word and repetition counts, then n-gram perplexity.
 
-The language model is a modified Kneser-Ney model of four-character sequences,
-one per declared language. Spark counts the sequences of every document;
-characters fall into 64 classes, so a language has at most 64**4 sequences and
-the model is small enough to reach every task whatever the corpus size. It is
-kept as sorted arrays of sequence keys with a probability each. A document is
+The language model is a modified Kneser-Ney model of four-character sequences
+for each declared language. It has an entry for every sequence of the corpus, so it
+grows with the corpus and never lies in one place: Spark counts the sequences and works
+out their probabilities as tables. Documents are scored in blocks, each joined
+with the probabilities of its own sequences as one sorted array. A document is
 rejected if its perplexity lies outside its language's band: above it lies
 text unlike the language, below it lies text that says the same over and over.
 """
@@ -12,11 +12,12 @@ text unlike the language, below it lies text that says the same over and over.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -24,115 +25,91 @@ from crashrisk.llm.words import WHITE_SPACE, window_hashes, word_bounds, word_ha
 from crashrisk.workspace import materialize
 
 ORDER = 4
-CLASS_BITS = 6
+CHAR_BITS = 16
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 8
-_PIECE = 1 << 22
-
-
-def _classes() -> np.ndarray:
-    """Class of each code point: letters of ASCII alone, other characters together by kind."""
-    table = (np.arange(0x110000) % 6 + 58).astype(np.uint8)
-    table[:128] = 55
-    table[:33] = 0
-    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    table[ord("A") : ord("Z") + 1] = np.arange(27, 53)
-    table[ord("0") : ord("9") + 1] = 53
-    table[[ord(c) for c in ".,;:?!"]] = 54
-    table[[ord(c) for c in SYMBOLS]] = 56
-    return table
-
+_PIECE = 1 << 21
 
-CLASSES = _classes()
 
+def _characters() -> np.ndarray:
+    """What each 16-bit character counts as: digits as 0, white space and control characters as a space."""
+    table = np.arange(1 << CHAR_BITS, dtype=np.uint64)
+    table[:33] = ord(" ")
+    table[ord("0") : ord("9") + 1] = ord("0")
+    return table
 
-def sequence_keys(text: str) -> np.ndarray:
-    """Key of the four characters that end at each character, with white space before the text."""
-    codes = CLASSES[np.frombuffer(text.encode("utf-32-le"), "<u4")].astype(np.uint32)
-    padded = np.concatenate([np.zeros(ORDER - 1, np.uint32), codes])
-    keys = np.zeros(len(codes), np.uint32)
-    for i in range(ORDER):
-        keys = (keys << np.uint32(CLASS_BITS)) | padded[i : i + len(codes)]
-    return keys
 
+CHARACTERS = _characters()
 
-@dataclass
-class Level:
-    """Sequences of one length: sorted keys with probabilities, sorted contexts with the share left to shorter ones."""
 
-    keys: np.ndarray
-    probability: np.ndarray
-    contexts: np.ndarray
-    left: np.ndarray
+def sequence_keys(text: str) -> Iterator[np.ndarray]:
+    """Keys of the four characters that end at each character, in pieces; three spaces stand before the text.
 
+    Characters beyond 16 bits share the keys of others.
+    """
+    before = np.full(ORDER - 1, ord(" "), np.uint64)
+    for at in range(0, len(text), _PIECE):
+        codes = np.frombuffer(text[at : at + _PIECE].encode("utf-32-le"), "<u4") & np.uint32((1 << CHAR_BITS) - 1)
+        codes = np.concatenate([before, CHARACTERS[codes]])
+        keys = np.zeros(len(codes) - ORDER + 1, np.uint64)
+        for i in range(ORDER):
+            keys = (keys << np.uint64(CHAR_BITS)) | codes[i : i + len(keys)]
+        before = codes[-ORDER + 1 :]
+        yield keys
+
+
+def sequence_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted sequence keys of some texts, and how often each occurs."""
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    waiting: list[np.ndarray] = []
+    size = 0
+    for piece in chain(*map(sequence_keys, texts), [None]):
+        if piece is not None:
+            waiting.append(piece)
+            size += len(piece)
+        if waiting and (piece is None or size >= _PIECE):
+            new, times = np.unique(np.concatenate(waiting), return_counts=True)
+            keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, times])).astype(np.int64)
+            waiting, size = [], 0
+    return keys, counts
+
+
+def _discount(level: DataFrame) -> Column:
+    """What Kneser-Ney smoothing takes off a count ``n``, from how many sequences occur once to four times.
+
+    A sequence met once loses all: that one time lies in the text to be judged.
+    """
+    met = [max(m, 1) for m in level.agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).first()]
+    share = met[0] / (met[0] + 2 * met[1])
+    two, more = (min(max(i - (i + 1) * share * met[i] / met[i - 1], 0.0), 0.95 * i) for i in (2, 3))
+    return F.when(F.col("n") == 1, 1.0).when(F.col("n") == 2, two).otherwise(more)
 
-def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return at, sorted_keys[at] == keys
 
+def sequence_bits(counts: DataFrame) -> DataFrame:
+    """``lang``, ``key`` and ``bits``, minus log2 of the last character's probability after the others.
 
-def probabilities(levels: list[Level], keys: np.ndarray) -> np.ndarray:
-    """Probability of each key's last character after the ones before it; ``levels`` run from single characters up."""
-    level = levels[-1]
-    at, known = _find(level.keys, keys)
-    out = level.probability[at]
-    if not known.all():
-        rest = keys[~known]
-        if len(levels) == 1:
-            lower = np.full(len(rest), 1 / 2**CLASS_BITS)
-        else:
-            lower = probabilities(levels[:-1], rest & np.uint32((1 << CLASS_BITS * (len(levels) - 1)) - 1))
-        context, seen = _find(level.contexts, rest >> np.uint32(CLASS_BITS))
-        out[~known] = np.where(seen, level.left[context], 1.0) * lower
-    return out
-
-
-def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Modified Kneser-Ney levels, from single characters up, of the counted full-length sequences."""
-    order = np.argsort(keys)
-    tables = [(keys[order], counts[order])]
-    for n in range(ORDER - 1, 0, -1):
-        tables.append(np.unique(tables[-1][0] & np.uint32((1 << CLASS_BITS * n) - 1), return_counts=True))
-    levels: list[Level] = []
-    for keys, counts in reversed(tables):
-        met = [max(int((counts == i).sum()), 1) for i in range(1, 5)]
-        share = met[0] / (met[0] + 2 * met[1])
-        discount = np.clip([0.0, *(i - (i + 1) * share * met[i] / met[i - 1] for i in (1, 2, 3))], 0, [0, 0.95, 1.9, 2.85])
-        taken = discount[np.minimum(counts, 3)]
-        contexts, of = np.unique(keys >> np.uint32(CLASS_BITS), return_inverse=True)
-        total = np.bincount(of, counts)
-        left = np.bincount(of, taken) / total
-        if levels:
-            lower = probabilities(levels, keys & np.uint32((1 << CLASS_BITS * len(levels)) - 1))
+    ``counts`` has one row of ``lang``, ``key`` and ``n`` for each sequence. The
+    probabilities of shorter sequences, which fill in for rare ones, rest on
+    the number of different characters met before them.
+    """
+    levels = [materialize(counts)]
+    for size in range(ORDER - 1, 0, -1):
+        shorter = F.col("key").bitwiseAND(F.lit((1 << CHAR_BITS * size) - 1))
+        levels.append(materialize(levels[-1].groupBy("lang", shorter.alias("key")).agg(F.count("*").alias("n"))))
+    lower = None
+    for size, level in enumerate(reversed(levels), 1):
+        context = Window.partitionBy("lang", F.shiftrightunsigned("key", CHAR_BITS) if size > 1 else F.lit(0))
+        taken = _discount(level)
+        total = F.sum("n").over(context)
+        level = level.select("lang", "key", ((F.col("n") - taken) / total).alias("own"), (F.sum(taken).over(context) / total).alias("left"))
+        if lower is None:
+            level = level.withColumn("below", F.lit(2.0**-CHAR_BITS))
         else:
-            lower = 1 / 2**CLASS_BITS
-        levels.append(Level(keys, (counts - taken) / total[of] + left[of] * lower, contexts, left))
-    return levels
-
-
-def language_models(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str | None, list[Level]]:
-    """A model for each value of ``lang_col`` (null is one), from the sequences of all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts: dict[str | None, list[str]] = {}
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if text:
-                    texts.setdefault(lang, []).append(text)
-            for lang, own in texts.items():
-                total = np.zeros(1 << CLASS_BITS * ORDER, np.int64)
-                for text in own:
-                    for at in range(0, len(text), _PIECE):
-                        skip = min(at, ORDER - 1)
-                        np.add.at(total, sequence_keys(text[at - skip : at + _PIECE])[skip:], 1)
-                keys = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys.astype(np.int32)), pa.array(total[keys])], ["lang", "key", "n"])
-
-    picked = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    counted = picked.mapInArrow(count, "lang string, key int, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    table = counted.toArrow().to_pandas()
-    return {None if lang != lang else lang: kneser_ney(own["key"].to_numpy(np.uint32), own["n"].to_numpy(np.int64)) for lang, own in table.groupby("lang", dropna=False)}
+            level = level.withColumn("rest", F.col("key").bitwiseAND(F.lit((1 << CHAR_BITS * (size - 1)) - 1))).join(lower, ["lang", "rest"])
+        lower = level.select("lang", F.col("key").alias("rest"), (F.col("own") + F.col("left") * F.col("below")).alias("below"))
+    return lower.select("lang", F.col("rest").alias("key"), (-F.log2("below")).cast("float").alias("bits"))
 
 
 def text_counts(text: str) -> tuple[int, int, int, int, int]:
@@ -160,35 +137,70 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     return len(starts), word_chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
-def measured(docs: DataFrame, models: dict[str | None, list[Level]], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` as a struct column ``row``, and ``measures``: the ``COUNTS`` and ``bits``, the log2 perplexity of a word.
+def _packed(rows: pa.RecordBatch) -> bytes:
+    """Rows as one compressed value."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as stream:
+        stream.write_batch(rows)
+    return out.getvalue().to_pybytes()
+
+
+def document_blocks(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """Documents of one language that lie together, as one row with the counts of their sequences.
 
-    A null text counts as empty; a text without words has 0 bits.
+    ``block`` names the row anew in each run, so the result must be written before it is used twice.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def bits(text: str, lang: str | None, words: int) -> float:
-        model, total = shared.value.get(lang), 0.0
-        if not words or model is None:
-            return 0.0
-        for at in range(0, len(text), _PIECE):
-            skip = min(at, ORDER - 1)
-            total -= float(np.log2(probabilities(model, sequence_keys(text[at - skip : at + _PIECE])[skip:])).sum())
-        return total / words
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    place = docs.columns.index(text_col)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts = text_counts(text or "")
-                found.append((*counts, bits(text, lang, counts[0])))
-            arrays = [pa.array([f[i] for f in found], pa.float64() if i == len(COUNTS) else pa.int64()) for i in range(len(COUNTS) + 1)]
-            struct = pa.StructArray.from_arrays(arrays, [*COUNTS, "bits"])
-            yield pa.RecordBatch.from_arrays([batch.column(2), struct], ["row", "measures"])
+            rows, langs = batch.column(0), np.array(batch.column(1).to_pylist(), object)
+            for lang in sorted(set(langs)):
+                own = rows.take(pa.array(np.flatnonzero(langs == lang)))
+                texts = [text or "" for text in own.field(place).to_pylist()]
+                found = np.array([text_counts(text) for text in texts], np.int64)
+                keys, counts = sequence_counts(texts)
+                content = _packed(pa.RecordBatch.from_arrays([own, *map(pa.array, found.T)], ["row", *COUNTS]))
+                arrays = [pa.array([uuid4().hex]), pa.array([lang]), pa.array([content], pa.binary()), pa.array([keys.view(np.int64)]), pa.array([counts])]
+                yield pa.RecordBatch.from_arrays(arrays, ["block", "lang", "content", "keys", "counts"])
+
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("")).alias("lang"))
+    return rows.mapInArrow(blocks, "block string, lang string, content binary, keys array<long>, counts array<long>")
 
+
+def measured(docs: DataFrame, carry: list[str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Structs ``row``, the ``carry`` columns, and ``measures``: the ``COUNTS`` and ``bits``, the log2 perplexity of a word; and ``lang``.
+
+    A null text counts as empty; a text without words has 0 bits. Documents
+    without a language count as one language.
+    """
+    docs = docs.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*carry, text_col, lang_col])))
+    place, carried = docs.columns.index(text_col), [docs.columns.index(c) for c in carry]
+    blocks = materialize(document_blocks(docs, text_col, lang_col))
+    counts = blocks.select("lang", F.explode(F.arrays_zip("keys", "counts")).alias("s")).groupBy("lang", F.col("s.keys").alias("key")).agg(F.sum("s.counts").alias("n"))
+    needed = blocks.select("block", "lang", F.explode("keys").alias("key")).join(sequence_bits(counts), ["lang", "key"])
+    known = needed.groupBy("block").agg(F.collect_list(F.struct("key", "bits")).alias("known"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                keys, bits = (np.asarray(c) for c in (batch.column(2)[i].values or pa.array([], known_type)).flatten())
+                order = np.argsort(keys.view(np.uint64))
+                keys, bits = keys.view(np.uint64)[order], bits[order].astype(np.float64)
+                for rows in pa.ipc.open_stream(batch.column(1)[i].as_buffer()):
+                    row, counts = rows.column(0), rows.columns[1:]
+                    total = [sum(float(bits[np.searchsorted(keys, k)].sum()) for k in sequence_keys(text or "")) for text in row.field(place).to_pylist()]
+                    words = np.asarray(counts[0])
+                    of_word = np.where(words > 0, total / np.maximum(words, 1), 0.0)
+                    kept = pa.StructArray.from_arrays([row.field(c) for c in carried], fields=[row.type.field(c) for c in carried])
+                    measures = pa.StructArray.from_arrays([*counts, pa.array(of_word)], [*COUNTS, "bits"])
+                    yield pa.RecordBatch.from_arrays([kept, pa.array([batch.column(0)[i].as_py()] * len(row)), measures], ["row", "lang", "measures"])
+
+    known_type = pa.struct([("key", pa.int64()), ("bits", pa.float32())])
     measures = StructType([StructField(c, LongType()) for c in COUNTS] + [StructField("bits", DoubleType())])
-    packed = docs.select(F.col(text_col), F.col(lang_col).cast("string"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    return packed.mapInArrow(rows, StructType([StructField("row", packed.schema["row"].dataType), StructField("measures", measures)]))
+    row = StructType([docs.schema[c] for c in carried])
+    joined = blocks.select("block", "lang", "content").join(known, "block", "left").select("lang", "content", "known")
+    return joined.mapInArrow(score, StructType([StructField("row", row), StructField("lang", blocks.schema["lang"].dataType), StructField("measures", measures)]))
 
 
 def judge_quality(docs: DataFrame, carry: list[str], band_width: float = 8.0, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -198,15 +210,12 @@ def judge_quality(docs: DataFrame, carry: list[str], band_width: float = 8.0, te
     eight-word runs. Other documents are kept if their bits a word lie within
     ``band_width`` robust standard deviations (quartile distance / 1.349, 0.2 at least) of their language's median. Null and empty texts fail.
     """
-    models = language_models(docs, text_col, lang_col)
-    wanted = list(dict.fromkeys([*carry, text_col, lang_col]))
-    scored = measured(docs.select(*wanted), models, text_col, lang_col)
-    scored = materialize(scored.select(F.struct(*(F.col(f"row.`{c}`") for c in carry)).alias("row"), F.col(f"row.`{lang_col}`").cast("string").alias("lang"), "measures"))
+    scored = materialize(measured(docs, carry, text_col, lang_col))
     words, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
     failed = (words < 20) | (100 * repeated > 30 * words)
     quartiles = scored.where(~failed).groupBy("lang").agg(F.percentile_approx("measures.bits", [0.25, 0.5, 0.75], 1000).alias("q"))
     reach = F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.2)) * band_width
     bands = quartiles.select(F.col("lang").alias("band_lang"), (F.col("q")[1] - reach).alias("lowest"), (F.col("q")[1] + reach).alias("highest"))
-    judged = scored.join(materialize(bands), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+    judged = scored.join(materialize(bands), F.col("lang") == F.col("band_lang"), "left")
     kept = ~failed & F.coalesce(F.col("measures.bits").between(F.col("lowest"), F.col("highest")), F.lit(False))
     return judged.select("row", F.struct("measures.*", failed.alias("base_failed"), kept.alias("kept")).alias("verdict"))
