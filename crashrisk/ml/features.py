@@ -4,7 +4,7 @@ A vocabulary ranks a feature's non-null values from 0 by descending row
 count, ties in ascending code-point order (so '10' precedes '2'). It is
 learned with one distributed aggregation: the 20 feature columns are
 stacked into (slot, value) pairs, counted with a map-side partial aggregate,
-and ranked within each slot. Only the vocabulary (one row per distinct value)
+sorted by all tasks together and numbered by their places in that order. Only the vocabulary (one row per distinct value)
 reaches the driver, where it becomes a stock ``StringIndexerModel`` that
 encodes rows inside the JVM. Unseen values and nulls take the extra index
 equal to the vocabulary's size.
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashrisk.schema import FEATURES, INDEX_COLUMNS
+from crashrisk.workspace import materialize
 
 UNKNOWN_LABEL = "__unknown"
 
@@ -38,14 +39,18 @@ def vocabulary_table(prepared: DataFrame, features: list[str] = FEATURES) -> Dat
         .groupBy("slot", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # One window partition per feature, holding that feature's distinct values only.
-    w = Window.partitionBy("slot").orderBy(F.col("n").desc(), F.col("value").asc())
+    # A value's rank is its place in its sorted partition plus the feature's values in earlier partitions.
+    ordered = counts.orderBy("slot", F.col("n").desc(), "value")
+    ordered = materialize(ordered.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")))
+    parts = ordered.groupBy("slot", "part").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    earlier = Window.partitionBy("slot").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("slot", "part", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
     feature_name = F.element_at(F.array(*[F.lit(c) for c in features]), F.col("slot") + 1)
-    return counts.select(
+    return ordered.join(parts, ["slot", "part"]).select(
         feature_name.alias("feature"),
         F.col("slot").cast("int").alias("slot"),
         "value",
-        (F.row_number().over(w) - 1).cast("int").alias("idx"),
+        (F.col("place") + F.col("shift")).cast("int").alias("idx"),
         F.col("n").cast("bigint").alias("n"),
     )
 
