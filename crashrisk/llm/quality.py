@@ -3,8 +3,8 @@
 The language model is a modified Kneser-Ney model of four-character sequences
 for each declared language. It has an entry for every sequence of the corpus, so it
 grows with the corpus and never lies in one place: Spark counts the sequences and works
-out their probabilities as tables. Documents are scored in blocks, each joined
-with the probabilities of its own sequences as one sorted array. A document is
+out their probabilities as tables. Documents are scored in blocks, each grouped
+with the probabilities of its own sequences. A document is
 rejected if its perplexity lies outside its language's band: above it lies
 text unlike the language, below it lies text that says the same over and over.
 """
@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -146,13 +146,14 @@ def _packed(rows: pa.RecordBatch) -> bytes:
 
 
 def document_blocks(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """Documents of one language that lie together, as one row with the counts of their sequences.
+    """Documents of one language that lie together, as one row: ``block``, ``lang``, ``content`` and the counts of their ``sequences``.
 
-    ``block`` names the row anew in each run, so the result must be written before it is used twice.
+    ``block`` numbers the row by its task, so the result must be written before it is used twice.
     """
     place = docs.columns.index(text_col)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             rows, langs = batch.column(0), np.array(batch.column(1).to_pylist(), object)
             for lang in sorted(set(langs)):
@@ -161,11 +162,12 @@ def document_blocks(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
                 found = np.array([text_counts(text) for text in texts], np.int64)
                 keys, counts = sequence_counts(texts)
                 content = _packed(pa.RecordBatch.from_arrays([own, *map(pa.array, found.T)], ["row", *COUNTS]))
-                arrays = [pa.array([uuid4().hex]), pa.array([lang]), pa.array([content], pa.binary()), pa.array([keys.view(np.int64)]), pa.array([counts])]
-                yield pa.RecordBatch.from_arrays(arrays, ["block", "lang", "content", "keys", "counts"])
+                sequences = pa.ListArray.from_arrays([0, len(keys)], pa.StructArray.from_arrays([keys.view(np.int64), counts], ["key", "n"]))
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([lang]), pa.array([content], pa.binary()), sequences], ["block", "lang", "content", "sequences"])
+                block += 1
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("")).alias("lang"))
-    return rows.mapInArrow(blocks, "block string, lang string, content binary, keys array<long>, counts array<long>")
+    return rows.mapInArrow(blocks, "block long, lang string, content binary, sequences array<struct<key: long, n: long>>")
 
 
 def measured(docs: DataFrame, carry: list[str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -177,30 +179,27 @@ def measured(docs: DataFrame, carry: list[str], text_col: str = "text", lang_col
     docs = docs.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*carry, text_col, lang_col])))
     place, carried = docs.columns.index(text_col), [docs.columns.index(c) for c in carry]
     blocks = materialize(document_blocks(docs, text_col, lang_col))
-    counts = blocks.select("lang", F.explode(F.arrays_zip("keys", "counts")).alias("s")).groupBy("lang", F.col("s.keys").alias("key")).agg(F.sum("s.counts").alias("n"))
-    needed = blocks.select("block", "lang", F.explode("keys").alias("key")).join(sequence_bits(counts), ["lang", "key"])
-    known = needed.groupBy("block").agg(F.collect_list(F.struct("key", "bits")).alias("known"))
+    found = blocks.select("block", "lang", F.explode("sequences").alias("s"))
+    counts = found.groupBy("lang", F.col("s.key").alias("key")).agg(F.sum("s.n").alias("n"))
+    known = found.select("block", "lang", F.col("s.key").alias("key")).join(sequence_bits(counts), ["lang", "key"]).select(F.col("block").alias("of_block"), "key", "bits")
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        keys, bits = known["key"].to_numpy().view(np.uint64), known["bits"].to_numpy()
+        order = np.argsort(keys)
+        keys, bits = keys[order], bits[order].astype(np.float64)
+        rows = pa.ipc.open_stream(block["content"][0].as_buffer()).read_next_batch()
+        row, counts = rows.column(0), rows.columns[1:]
+        total = [sum(float(bits[np.searchsorted(keys, k)].sum()) for k in sequence_keys(text.as_py() or "")) for text in row.field(place)]
+        words = np.asarray(counts[0])
+        of_word = np.where(words > 0, total / np.maximum(words, 1), 0.0)
+        kept = pa.StructArray.from_arrays([row.field(c) for c in carried], fields=[row.type.field(c) for c in carried])
+        measures = pa.StructArray.from_arrays([*counts, pa.array(of_word)], [*COUNTS, "bits"])
+        return pa.Table.from_arrays([kept, pa.array([block["lang"][0].as_py()] * len(row)), measures], ["row", "lang", "measures"])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                keys, bits = (np.asarray(c) for c in (batch.column(2)[i].values or pa.array([], known_type)).flatten())
-                order = np.argsort(keys.view(np.uint64))
-                keys, bits = keys.view(np.uint64)[order], bits[order].astype(np.float64)
-                for rows in pa.ipc.open_stream(batch.column(1)[i].as_buffer()):
-                    row, counts = rows.column(0), rows.columns[1:]
-                    total = [sum(float(bits[np.searchsorted(keys, k)].sum()) for k in sequence_keys(text or "")) for text in row.field(place).to_pylist()]
-                    words = np.asarray(counts[0])
-                    of_word = np.where(words > 0, total / np.maximum(words, 1), 0.0)
-                    kept = pa.StructArray.from_arrays([row.field(c) for c in carried], fields=[row.type.field(c) for c in carried])
-                    measures = pa.StructArray.from_arrays([*counts, pa.array(of_word)], [*COUNTS, "bits"])
-                    yield pa.RecordBatch.from_arrays([kept, pa.array([batch.column(0)[i].as_py()] * len(row)), measures], ["row", "lang", "measures"])
-
-    known_type = pa.struct([("key", pa.int64()), ("bits", pa.float32())])
     measures = StructType([StructField(c, LongType()) for c in COUNTS] + [StructField("bits", DoubleType())])
     row = StructType([docs.schema[c] for c in carried])
-    joined = blocks.select("block", "lang", "content").join(known, "block", "left").select("lang", "content", "known")
-    return joined.mapInArrow(score, StructType([StructField("row", row), StructField("lang", blocks.schema["lang"].dataType), StructField("measures", measures)]))
+    scored = StructType([StructField("row", row), StructField("lang", blocks.schema["lang"].dataType), StructField("measures", measures)])
+    return blocks.select("block", "lang", "content").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(score, scored)
 
 
 def judge_quality(docs: DataFrame, carry: list[str], band_width: float = 8.0, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
