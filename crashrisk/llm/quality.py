@@ -7,6 +7,7 @@ out their probabilities as tables. Documents are scored in blocks, each grouped
 with the probabilities of its own sequences. A document is
 rejected if its perplexity lies outside its language's band: above it lies
 text unlike the language, below it lies text that says the same over and over.
+Of near-duplicates only one counts for the band, however many there are.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
+from crashrisk.llm.near_duplicates import near_duplicate_groups, simhash
 from crashrisk.llm.words import WHITE_SPACE, window_hashes, word_bounds, word_hashes
 from crashrisk.workspace import materialize
 
@@ -29,6 +31,8 @@ CHAR_BITS = 16
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 8
+SHINGLE_WORDS = 3
+MAX_DISTANCE = 3
 _PIECE = 1 << 21
 
 
@@ -137,6 +141,11 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     return len(starts), word_chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
+def fails_base_rules(n_words, n_repeat_words):
+    """Under 20 words, or over 30 % of the words in repeated runs; takes columns or arrays."""
+    return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
+
+
 def _packed(rows: pa.RecordBatch) -> bytes:
     """Rows as one compressed value."""
     out = pa.BufferOutputStream()
@@ -146,9 +155,10 @@ def _packed(rows: pa.RecordBatch) -> bytes:
 
 
 def document_blocks(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """Documents of one language that lie together, as one row: ``block``, ``lang``, ``content`` and the counts of their ``sequences``.
+    """Documents of one language that lie together, as one row: ``block``, ``lang``, ``content``, their ``prints`` and the counts of their ``sequences``.
 
-    ``block`` numbers the row by its task, so the result must be written before it is used twice.
+    ``block`` is the number of the row's first document; ``prints`` has each document's SimHash and
+    whether it fails the base rules. Tasks number their documents, so the result must be written before it is used twice.
     """
     place = docs.columns.index(text_col)
 
@@ -163,15 +173,30 @@ def document_blocks(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
                 keys, counts = sequence_counts(texts)
                 content = _packed(pa.RecordBatch.from_arrays([own, *map(pa.array, found.T)], ["row", *COUNTS]))
                 sequences = pa.ListArray.from_arrays([0, len(keys)], pa.StructArray.from_arrays([keys.view(np.int64), counts], ["key", "n"]))
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([lang]), pa.array([content], pa.binary()), sequences], ["block", "lang", "content", "sequences"])
-                block += 1
+                bits = np.array([simhash(text, SHINGLE_WORDS) for text in texts], np.uint64).view(np.int64)
+                failed = fails_base_rules(found[:, COUNTS.index("n_words")], found[:, COUNTS.index("n_repeat_words")])
+                prints = pa.ListArray.from_arrays([0, len(texts)], pa.StructArray.from_arrays([bits, failed], ["bits", "failed"]))
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([lang]), pa.array([content], pa.binary()), prints, sequences], ["block", "lang", "content", "prints", "sequences"])
+                block += len(texts)
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("")).alias("lang"))
-    return rows.mapInArrow(blocks, "block long, lang string, content binary, sequences array<struct<key: long, n: long>>")
+    return rows.mapInArrow(blocks, "block long, lang string, content binary, prints array<struct<bits: long, failed: boolean>>, sequences array<struct<key: long, n: long>>")
+
+
+def further_copies(blocks: DataFrame) -> DataFrame:
+    """``block`` and ``copies``: places of its documents that have a near-duplicate which counts for them.
+
+    One document of each group and language counts, if possible one that passes the base rules.
+    """
+    docs = blocks.select("block", "lang", F.posexplode("prints").alias("place", "print"))
+    docs = docs.select("block", "lang", "place", (F.col("block") + F.col("place")).alias("doc"), "print.*")
+    groups = near_duplicate_groups(docs, MAX_DISTANCE, "doc").select("doc", "component_id")
+    first = docs.join(groups, "doc").groupBy("lang", "component_id").agg(F.min(F.struct("failed", "doc")).alias("first"))
+    return docs.join(first.select("first.doc"), "doc", "left_anti").groupBy("block").agg(F.collect_list("place").alias("copies"))
 
 
 def measured(docs: DataFrame, carry: list[str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Structs ``row``, the ``carry`` columns, and ``measures``: the ``COUNTS`` and ``bits``, the log2 perplexity of a word; and ``lang``.
+    """Structs ``row``, the ``carry`` columns, and ``measures``: the ``COUNTS`` and ``bits``, the log2 perplexity of a word; ``lang``; and ``counts``, false for further copies.
 
     A null text counts as empty; a text without words has 0 bits. Documents
     without a language count as one language.
@@ -179,6 +204,7 @@ def measured(docs: DataFrame, carry: list[str], text_col: str = "text", lang_col
     docs = docs.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*carry, text_col, lang_col])))
     place, carried = docs.columns.index(text_col), [docs.columns.index(c) for c in carry]
     blocks = materialize(document_blocks(docs, text_col, lang_col))
+    copies = materialize(further_copies(blocks))
     found = blocks.select("block", "lang", F.explode("sequences").alias("s"))
     counts = found.groupBy("lang", F.col("s.key").alias("key")).agg(F.sum("s.n").alias("n"))
     known = found.select("block", "lang", F.col("s.key").alias("key")).join(sequence_bits(counts), ["lang", "key"]).select(F.col("block").alias("of_block"), "key", "bits")
@@ -194,12 +220,14 @@ def measured(docs: DataFrame, carry: list[str], text_col: str = "text", lang_col
         of_word = np.where(words > 0, total / np.maximum(words, 1), 0.0)
         kept = pa.StructArray.from_arrays([row.field(c) for c in carried], fields=[row.type.field(c) for c in carried])
         measures = pa.StructArray.from_arrays([*counts, pa.array(of_word)], [*COUNTS, "bits"])
-        return pa.Table.from_arrays([kept, pa.array([block["lang"][0].as_py()] * len(row)), measures], ["row", "lang", "measures"])
+        first = np.ones(len(row), bool)
+        first[block["copies"][0].as_py() or []] = False
+        return pa.Table.from_arrays([kept, pa.array([block["lang"][0].as_py()] * len(row)), measures, pa.array(first)], ["row", "lang", "measures", "counts"])
 
     measures = StructType([StructField(c, LongType()) for c in COUNTS] + [StructField("bits", DoubleType())])
     row = StructType([docs.schema[c] for c in carried])
-    scored = StructType([StructField("row", row), StructField("lang", blocks.schema["lang"].dataType), StructField("measures", measures)])
-    return blocks.select("block", "lang", "content").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(score, scored)
+    scored = StructType([StructField("row", row), StructField("lang", blocks.schema["lang"].dataType), StructField("measures", measures), StructField("counts", BooleanType())])
+    return blocks.select("block", "lang", "content").join(copies, "block", "left").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(score, scored)
 
 
 def judge_quality(docs: DataFrame, carry: list[str], band_width: float = 8.0, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -207,12 +235,12 @@ def judge_quality(docs: DataFrame, carry: list[str], band_width: float = 8.0, te
 
     ``base_failed``: under 20 words, or over 30 % of the words in repeated
     eight-word runs. Other documents are kept if their bits a word lie within
-    ``band_width`` robust standard deviations (quartile distance / 1.349, 0.2 at least) of their language's median. Null and empty texts fail.
+    ``band_width`` robust standard deviations (quartile distance / 1.349, 0.2 at least) of their language's median.
+    Median and quartiles are taken over one document of each group of near-duplicates. Null and empty texts fail.
     """
     scored = materialize(measured(docs, carry, text_col, lang_col))
-    words, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
-    failed = (words < 20) | (100 * repeated > 30 * words)
-    quartiles = scored.where(~failed).groupBy("lang").agg(F.percentile_approx("measures.bits", [0.25, 0.5, 0.75], 1000).alias("q"))
+    failed = fails_base_rules(F.col("measures.n_words"), F.col("measures.n_repeat_words"))
+    quartiles = scored.where(~failed & F.col("counts")).groupBy("lang").agg(F.percentile_approx("measures.bits", [0.25, 0.5, 0.75], 1000).alias("q"))
     reach = F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.2)) * band_width
     bands = quartiles.select(F.col("lang").alias("band_lang"), (F.col("q")[1] - reach).alias("lowest"), (F.col("q")[1] + reach).alias("highest"))
     judged = scored.join(materialize(bands), F.col("lang") == F.col("band_lang"), "left")
