@@ -7,7 +7,7 @@ out their probabilities as tables. Documents are scored in blocks, each grouped
 with the probabilities of its own sequences. A document is
 rejected if its perplexity lies outside its language's band: above it lies
 text unlike the language, below it lies text that says the same over and over.
-Of near-duplicates only one counts for the band, however many there are.
+Of near-duplicates only one counts for the model and the band, however many there are.
 """
 
 from __future__ import annotations
@@ -88,26 +88,28 @@ def _discount(level: DataFrame) -> Column:
     met = [max(m, 1) for m in level.agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).first()]
     share = met[0] / (met[0] + 2 * met[1])
     two, more = (min(max(i - (i + 1) * share * met[i] / met[i - 1], 0.0), 0.95 * i) for i in (2, 3))
-    return F.when(F.col("n") == 1, 1.0).when(F.col("n") == 2, two).otherwise(more)
+    return F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, 1.0).when(F.col("n") == 2, two).otherwise(more)
 
 
 def sequence_bits(counts: DataFrame) -> DataFrame:
     """``lang``, ``key`` and ``bits``, minus log2 of the last character's probability after the others.
 
-    ``counts`` has one row of ``lang``, ``key`` and ``n`` for each sequence. The
-    probabilities of shorter sequences, which fill in for rare ones, rest on
-    the number of different characters met before them.
+    ``counts`` has one row of ``lang``, ``key`` and ``n`` for each sequence; ``n`` is 0
+    for one that only further copies have. The probabilities of shorter sequences,
+    which fill in for rare ones, rest on the number of different characters met before them.
     """
     levels = [materialize(counts)]
     for size in range(ORDER - 1, 0, -1):
         shorter = F.col("key").bitwiseAND(F.lit((1 << CHAR_BITS * size) - 1))
-        levels.append(materialize(levels[-1].groupBy("lang", shorter.alias("key")).agg(F.count("*").alias("n"))))
+        levels.append(materialize(levels[-1].groupBy("lang", shorter.alias("key")).agg(F.count_if(F.col("n") > 0).alias("n"))))
     lower = None
     for size, level in enumerate(reversed(levels), 1):
         context = Window.partitionBy("lang", F.shiftrightunsigned("key", CHAR_BITS) if size > 1 else F.lit(0))
         taken = _discount(level)
         total = F.sum("n").over(context)
-        level = level.select("lang", "key", ((F.col("n") - taken) / total).alias("own"), (F.sum(taken).over(context) / total).alias("left"))
+        left = F.sum(taken).over(context) / F.greatest(total, F.lit(1))
+        left = F.when(F.col("n") == 0, F.greatest(left, 1 / (total + 1))).otherwise(left)  # a sequence never met is possible all the same
+        level = level.select("lang", "key", ((F.col("n") - taken) / F.greatest(total, F.lit(1))).alias("own"), left.alias("left"))
         if lower is None:
             level = level.withColumn("below", F.lit(2.0**-CHAR_BITS))
         else:
@@ -154,6 +156,10 @@ def _packed(rows: pa.RecordBatch) -> bytes:
     return out.getvalue().to_pybytes()
 
 
+def _unpacked(value: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+
+
 def document_blocks(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     """Documents of one language that lie together, as one row: ``block``, ``lang``, ``content``, their ``prints`` and the counts of their ``sequences``.
 
@@ -195,6 +201,19 @@ def further_copies(blocks: DataFrame) -> DataFrame:
     return docs.join(first.select("first.doc"), "doc", "left_anti").groupBy("block").agg(F.collect_list("place").alias("copies"))
 
 
+def copied_sequences(blocks: DataFrame, copies: DataFrame, place: int) -> DataFrame:
+    """``lang``, ``key`` and ``n`` of the sequences in each block's further ``copies``, whose text is field ``place`` of a row."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, content, places in zip(*batch.columns):
+                texts = _unpacked(content).column(0).field(place).take(places.values)
+                keys, counts = sequence_counts([text or "" for text in texts.to_pylist()])
+                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(counts)], ["lang", "key", "n"])
+
+    return blocks.join(copies, "block").select("lang", "content", "copies").mapInArrow(rows, "lang string, key long, n long")
+
+
 def measured(docs: DataFrame, carry: list[str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Structs ``row``, the ``carry`` columns, and ``measures``: the ``COUNTS`` and ``bits``, the log2 perplexity of a word; ``lang``; and ``counts``, false for further copies.
 
@@ -206,14 +225,15 @@ def measured(docs: DataFrame, carry: list[str], text_col: str = "text", lang_col
     blocks = materialize(document_blocks(docs, text_col, lang_col))
     copies = materialize(further_copies(blocks))
     found = blocks.select("block", "lang", F.explode("sequences").alias("s"))
-    counts = found.groupBy("lang", F.col("s.key").alias("key")).agg(F.sum("s.n").alias("n"))
+    again = copied_sequences(blocks, copies, place).select("lang", "key", -F.col("n"))
+    counts = found.select("lang", "s.key", "s.n").union(again).groupBy("lang", "key").agg(F.sum("n").alias("n"))
     known = found.select("block", "lang", F.col("s.key").alias("key")).join(sequence_bits(counts), ["lang", "key"]).select(F.col("block").alias("of_block"), "key", "bits")
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
         keys, bits = known["key"].to_numpy().view(np.uint64), known["bits"].to_numpy()
         order = np.argsort(keys)
         keys, bits = keys[order], bits[order].astype(np.float64)
-        rows = pa.ipc.open_stream(block["content"][0].as_buffer()).read_next_batch()
+        rows = _unpacked(block["content"][0])
         row, counts = rows.column(0), rows.columns[1:]
         total = [sum(float(bits[np.searchsorted(keys, k)].sum()) for k in sequence_keys(text.as_py() or "")) for text in row.field(place)]
         words = np.asarray(counts[0])
