@@ -28,6 +28,15 @@ def test_round_trip_keeps_awkward_text(spark):
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
 
 
+def test_load_keeps_values_with_line_ends(spark):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("first", "middle", "last")])
+    df = spark.createDataFrame([("a\nb", "c", "d"), ("e", "f\ng", "h"), ("i", "j", "k\r\nl")], schema)
+    folder = _scratch()
+    write_csv(df, f"{folder}/in")
+    result = load_person_files(spark, f"{folder}/in", schema, f"{folder}/out")
+    assert sorted(result.rows.collect()) == sorted(df.collect()) and result.quarantine.count() == 0
+
+
 def test_export_of_prepared_rows_reads_back_equal(spark, odd_dir):
     back = jobs.export_cleaned_csv_job(spark, odd_dir)
     prepared = jobs.prepare_records_job(spark, odd_dir)
