@@ -1,6 +1,6 @@
-"""Removes long passages that repeat across documents, by a compacted de Bruijn graph.
+"""Removes long passages that repeat across documents, by grouping equal pieces of text.
 
-Every run of ``window`` consecutive words is an edge of the graph. Runs that
+Runs of ``window`` consecutive words that
 follow each other in a text and share their least eight-word key form one path
 piece, named by a hash of its words; equal pieces of different documents
 collapse into one by grouping. Where only one piece goes through a key, the path
