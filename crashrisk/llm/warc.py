@@ -109,12 +109,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     names = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
 
+    def broken_off(data: bytes) -> dict:
+        fields, _ = _head(data)
+        return {"type": fields.get("warc-type"), "record_id": fields.get("warc-record-id", "").strip("<>"), "complete": False}
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.binary() if n == "payload" else pa.bool_() if n == "complete" else pa.string()) for n in names])
-        begun = b""
+        begun, archive = b"", None
         for batch in batches:
             found = []
-            for data in batch.column(0).to_pylist():
+            for data, path in zip(*(column.to_pylist() for column in batch.columns)):
+                if path != archive:
+                    if begun:
+                        found.append(broken_off(begun))
+                    begun, archive = b"", path
                 begun = begun + _NEXT.encode() + data if begun else data
                 if not begun.strip():
                     begun = b""
@@ -123,10 +131,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     begun = b""
             yield pa.RecordBatch.from_pylist(found, schema)
         if begun:
-            fields, _ = _head(begun)
-            yield pa.RecordBatch.from_pylist([{"type": fields.get("warc-type"), "record_id": fields.get("warc-record-id", "").strip("<>"), "complete": False}], schema)
+            yield pa.RecordBatch.from_pylist([broken_off(begun)], schema)
 
-    return spark.read.text(path, lineSep=_NEXT).select(F.col("value").cast("binary")).mapInArrow(rows, RECORD_SCHEMA)
+    return spark.read.text(path, lineSep=_NEXT).select(F.col("value").cast("binary"), F.input_file_name().alias("path")).mapInArrow(rows, RECORD_SCHEMA)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
