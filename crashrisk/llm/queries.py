@@ -1,11 +1,11 @@
-"""Jobs over the ``documents`` table, one per operator: (spark, data folder) -> DataFrame."""
+"""Jobs over the ``documents``, ``pages`` and ``embeddings`` tables, one per operator: (spark, data folder) -> DataFrame."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashrisk.llm import language, mixing, near_duplicates, packing, quality, repeated_passages, secrets, token_counts
+from crashrisk.llm import language, mixing, near_duplicates, packing, quality, repeated_passages, secrets, token_alignment, token_counts, url_rules, whitening
 from crashrisk.llm.tokens import tokenizer_json
 
 SIMHASH_SHINGLE_WORDS = 3
@@ -14,6 +14,8 @@ SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 BASE_SECRET_KINDS = ("assign", "access", "hex")
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+WHITENED_COMPONENTS = 8
 
 
 def documents_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,23 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier document has."""
     kept = repeated_passages.remove_repeated_passages(documents_in(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut each document, and how usual its pairs of tokens are in the corpus."""
+    vocabularies = map(token_alignment.vocabulary_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    report = token_alignment.alignment_report(documents_in(spark, data_dir), *vocabularies)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return report.withColumn("groups_sha256", digest).drop("groups")
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by a list of hosts and paths and by rules mined from it."""
+    pages = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet")
+    return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "confidence")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first components of every embedding, with mean 0, variance 1 and no correlation."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    return whitening.whiten(vectors, WHITENED_COMPONENTS).withColumn("deviation", F.col("deviation").try_cast("long"))
