@@ -12,26 +12,23 @@ linked id pairs as the vocabularies' tokens have bytes, whatever the corpus.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from crashrisk.workspace import materialize
 
 #: Texts whose tokens are held at once.
-TOGETHER = 256
-#: Words kept per process and vocabulary, up to so many characters each; when full, the memory starts again.
-MOST_WORDS, LONGEST_WORD = 1 << 18, 40
-#: A single space between words: both vocabularies put it in front of the next word's first token.
-_SPLIT = re.compile(r"(?<! ) (?=\S)")
-_SPACE = "▁"
+TOGETHER = 64
+#: How a byte-level vocabulary of this kind cuts texts before it merges bytes.
+_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -40,82 +37,63 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-class Differs(ValueError):
-    """Tokens that don't spell their text."""
-
-
-class Encoder(dict):
-    """Ids of words as little-endian 32-bit numbers, found on first use; ``spelled`` has each id's bytes."""
+class Encoder:
+    """Tokens of texts with a space in front: ``encode`` gives their ids, ``spelled`` has each id's bytes and ``lengths`` their number."""
 
     def __init__(self, encode: Callable[[str], list[int]], spelled: list[bytes]) -> None:
         self.encode, self.spelled = encode, spelled
         self.lengths = np.array([len(s) for s in spelled])
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if b"".join(map(self.spelled.__getitem__, ids)) != b" " + word.encode():
-            raise Differs(word)
-        data = np.array(ids, "<u4").tobytes()
-        if len(word) <= LONGEST_WORD:
-            if len(self) >= MOST_WORDS:
-                self.clear()
-            self[word] = data
-        return data
-
-    def ids(self, words: list[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+    def ids(self, text: str) -> np.ndarray | None:
+        """The text's ids, or None if their bytes aren't those of the text."""
+        found = self.encode(text)
+        return np.array(found, np.int64) if b"".join(map(self.spelled.__getitem__, found)) == b" " + text.encode() else None
 
 
 def byte_level_encoder(vocabulary: bytes) -> Encoder:
-    """For a byte-level BPE vocabulary (JSON); the word gets its space in front, and special tokens' names are plain text."""
-    tokenizer = Tokenizer.from_str(vocabulary.decode())
-    tokenizer.encode_special_tokens = True
+    """For a byte-level BPE vocabulary (JSON) whose ids follow its merges; special tokens' names are plain text."""
+    model = json.loads(vocabulary)
+    special = {token["content"] for token in model["added_tokens"]}
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]  # bytes written as themselves; the others follow from U+0100
     value = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-    spelled = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        spelled[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
-    return Encoder(lambda word: tokenizer.encode(" " + word, add_special_tokens=False).ids, spelled)
+    ranks = {bytes(value[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    merged = [bytes(value[c] for part in (merge.split(" ") if isinstance(merge, str) else merge) for c in part) for merge in model["model"]["merges"]]
+    if [ranks[m] for m in merged] != sorted(ranks.values())[256:]:
+        raise ValueError("the vocabulary's ids don't follow its merges")
+    spelled = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        spelled[i] = token
+    encoding = tiktoken.Encoding("byte-level", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
+    return Encoder(lambda text: encoding.encode_ordinary(" " + text), spelled)
 
 
 def piece_encoder(model: bytes) -> Encoder:
     """For a piece vocabulary whose model puts a space in front of a text."""
     pieces = SentencePieceProcessor(model_proto=model)
     names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
-    if any(_SPACE in name.lstrip(_SPACE) for name in names):
-        raise ValueError("words can't be encoded one by one: a piece goes on after a space")
-    spelled = [bytes([int(n[1:-1], 16)]) if pieces.is_byte(i) else n.replace(_SPACE, " ").encode() for i, n in enumerate(names)]
+    spelled = [bytes([int(n[1:-1], 16)]) if pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
     return Encoder(pieces.encode, spelled)
 
 
-def words_of(text: str) -> list[str]:
-    """The text's parts between single spaces, which both vocabularies encode on their own."""
-    first, *others = _SPLIT.split(" " + text)
-    return [first[1:], *others] if first else others
-
-
 def places_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Place in the sorted ``values`` of the first that is not below each of the sorted ``wanted``.
 
     A galloping search for all at once: from where its rank lets expect it, each
-    doubles its steps until it has passed the place, then halves the range.
+    doubles its steps until the place lies between its bounds, then halves the range.
     """
-    start = np.arange(len(wanted)) * len(values) // max(len(wanted), 1)
-    up = values[start] < wanted if len(values) else np.zeros(len(wanted), bool)
-    low, high = np.where(up, start, -1), np.where(up, len(values), start)
-    going, step = np.arange(len(wanted)), 1
-    while len(going):
-        probe = np.where(up[going], low[going] + step, high[going] - step)
-        inside = (probe >= 0) & (probe < len(values))
-        going, probe = going[inside], probe[inside]
-        below = values[probe] < wanted[going]
-        low[going[below]], high[going[~below]] = probe[below], probe[~below]
-        going, step = going[below == up[going]], 2 * step
-    while len(going := np.flatnonzero(high - low > 1)):
-        middle = (low[going] + high[going]) // 2
-        below = values[middle] < wanted[going]
-        low[going[below]], high[going[~below]] = middle[below], middle[~below]
-    return high
+    fenced = np.concatenate([[np.iinfo(np.int64).min], values, [np.iinfo(np.int64).max]])  # a value's place is one less than here
+    low = high = np.arange(len(wanted)) * len(values) // max(len(wanted), 1) + 1
+    step = 1
+    while (above := fenced[low] >= wanted).any():
+        low, step = np.maximum(low - above * step, 0), 2 * step
+    step = 1
+    while (below := fenced[high] < wanted).any():
+        high, step = np.minimum(high + below * step, len(values) + 1), 2 * step
+    for _ in range(int((high - low).max(initial=0)).bit_length()):
+        middle = (low + high) >> 1
+        below = fenced[middle] < wanted
+        low, high = np.where(below, middle, low), np.where(below, high, middle)
+    return high - 1
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,18 +119,15 @@ def aligned_tokens(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes,
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = _encoders(sent.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, TOGETHER):
-                part = batch.slice(start, TOGETHER)
-                tokens = [_tokens(encoders, text) for text in part.column(1).to_pylist()]
-                ids = [np.concatenate([t[side] for t in tokens]) for side in (0, 1)]
-                counts = [np.array([len(t[side]) for t in tokens]) for side in (0, 1)]
-                # Texts lie behind each other, so their ends rise, and the last tokens of a text always end together.
-                places = common_ends(*(np.cumsum(encoder.lengths[own]) for encoder, own in zip(encoders, ids)))
-                groups = np.searchsorted(places[0], np.cumsum(counts[0]))
-                groups = np.diff(groups, prepend=0)
-                sizes = [np.diff(place, prepend=-1) for place in places]
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(_lists, ids, counts), *(_lists(s, groups) for s in sizes)], ["id", *names])
+        for batch in _slices(batches):
+            tokens = [_tokens(encoders, text) for text in batch.column(1).to_pylist()]
+            ids = [np.concatenate([t[side] for t in tokens]) for side in (0, 1)]
+            counts = [np.array([len(t[side]) for t in tokens]) for side in (0, 1)]
+            # Texts lie behind each other, so their ends rise, and the last tokens of a text always end together.
+            places = common_ends(*(np.cumsum(encoder.lengths[own]) for encoder, own in zip(encoders, ids)))
+            groups = np.diff(np.searchsorted(places[0], np.cumsum(counts[0])), prepend=0)
+            sizes = [np.diff(place, prepend=-1) for place in places]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(_lists, ids, counts), *(_lists(s, groups) for s in sizes)], ["id", *names])
 
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = picked.schema["id"].dataType.simpleString()
@@ -169,11 +144,14 @@ def _encoders(vocabularies: tuple[bytes, bytes]) -> tuple[Encoder, Encoder]:
 
 
 def _tokens(encoders: tuple[Encoder, Encoder], text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    try:
-        words = words_of(text) if text else []
-        return encoders[0].ids(words), encoders[1].ids(words)
-    except Differs:
-        return np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+    if text and (a := encoders[0].ids(text)) is not None and (b := encoders[1].ids(text)) is not None:
+        return a, b
+    return np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, TOGETHER) for start in range(0, batch.num_rows, TOGETHER))
 
 
 def _linked(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -187,7 +165,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """``a``, ``b`` and ``n``: how often two ids are linked in all texts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             pairs, n = np.unique(_linked(batch)[-1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], ["pair", "n"])
 
@@ -227,17 +205,15 @@ def alignment_report(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = sent.value
-        for whole in batches:
-            for start in range(0, whole.num_rows, TOGETHER):
-                batch = whole.slice(start, TOGETHER)
-                a, b, a_ends, b_ends, links = _linked(batch)
-                n_a, n_b, groups = (batch.column(c).value_lengths().to_numpy() for c in ("a", "b", "a_sizes"))
-                at = np.searchsorted(pairs, links)
-                sums = [np.append(0, np.cumsum(v[at], dtype=np.int64)) for v in (best, n)]
-                ends = np.append(0, np.cumsum(groups))
-                n_best, count_sum = (s[ends[1:]] - s[ends[:-1]] for s in sums)
-                texts = _texts(a, b, a_ends, b_ends, groups)
-                yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(v, pa.int64()) for v in (n_a, n_b, groups, groups, n_best, count_sum)), pa.array(texts, pa.string())], ["id", *numbers, "groups"])
+        for batch in _slices(batches):
+            a, b, a_ends, b_ends, links = _linked(batch)
+            n_a, n_b, groups = (batch.column(c).value_lengths().to_numpy() for c in ("a", "b", "a_sizes"))
+            at = np.searchsorted(pairs, links)
+            sums = [np.append(0, np.cumsum(v[at], dtype=np.int64)) for v in (best, n)]
+            ends = np.append(0, np.cumsum(groups))
+            n_best, count_sum = (s[ends[1:]] - s[ends[:-1]] for s in sums)
+            texts = _texts(a, b, a_ends, b_ends, groups)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(v, pa.int64()) for v in (n_a, n_b, groups, groups, n_best, count_sum)), pa.array(texts, pa.string())], ["id", *numbers, "groups"])
 
     id_type = aligned.schema["id"].dataType.simpleString()
     return aligned.mapInArrow(rows, f"id {id_type}, " + ", ".join(f"{n} long" for n in numbers) + ", groups string").withColumnRenamed("id", id_col)
