@@ -105,33 +105,42 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, at[found]
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values.astype(np.int32)))
+def packed(lists: list[np.ndarray]) -> bytes:
+    """Lists of numbers below 2^32 as one compressed value; the numbers' first bytes come first, then their second ones, and so on."""
+    flat = np.concatenate([[len(own) for own in lists], *lists]).astype("<u4")
+    return pa.compress(flat.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) + len(flat).to_bytes(4, "little")
+
+
+def unpacked(data: bytes, lists: int) -> list[np.ndarray]:
+    """The lists that ``packed`` was given."""
+    size = int.from_bytes(data[-4:], "little")
+    columns = np.frombuffer(pa.decompress(data[:-4], 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, size)
+    flat = np.ascontiguousarray(columns.T).view("<u4").ravel().astype(np.int64)
+    return np.split(flat[lists:], np.cumsum(flat[:lists])[:-1])
 
 
 def aligned_tokens(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, the ids ``a`` and ``b`` of each text with a space in front, and ``a_sizes`` and ``b_sizes``, each group's number of tokens.
+    """``id`` and ``tokens`` of each text: its ids by both vocabularies with a space in front, and how many of each are in each group, ``packed``.
 
     Null and empty texts have no tokens, nor have texts that either vocabulary can't spell.
     """
     sent = docs.sparkSession.sparkContext.broadcast((byte_vocabulary, piece_model))
-    names = ["a", "b", "a_sizes", "b_sizes"]
+
+    def tokens(encoders: tuple[Encoder, Encoder], text: str | None) -> bytes:
+        ids = [encoder.ids(text) if text else None for encoder in encoders]
+        if ids[0] is None or ids[1] is None:
+            return packed([np.zeros(0, np.int64)] * 4)
+        places = common_ends(*(np.cumsum(encoder.lengths[own]) for encoder, own in zip(encoders, ids)))
+        return packed([*ids, *(np.diff(place, prepend=-1) for place in places)])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = _encoders(sent.value)
-        for batch in _slices(batches):
-            tokens = [_tokens(encoders, text) for text in batch.column(1).to_pylist()]
-            ids = [np.concatenate([t[side] for t in tokens]) for side in (0, 1)]
-            counts = [np.array([len(t[side]) for t in tokens]) for side in (0, 1)]
-            # Texts lie behind each other, so their ends rise, and the last tokens of a text always end together.
-            places = common_ends(*(np.cumsum(encoder.lengths[own]) for encoder, own in zip(encoders, ids)))
-            groups = np.diff(np.searchsorted(places[0], np.cumsum(counts[0])), prepend=0)
-            sizes = [np.diff(place, prepend=-1) for place in places]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(_lists, ids, counts), *(_lists(s, groups) for s in sizes)], ["id", *names])
+        for batch in batches:
+            found = [tokens(encoders, text) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "tokens"])
 
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = picked.schema["id"].dataType.simpleString()
-    return picked.mapInArrow(rows, f"id {id_type}, " + ", ".join(f"{n} array<int>" for n in names)).withColumnRenamed("id", id_col)
+    return picked.mapInArrow(rows, f"id {picked.schema['id'].dataType.simpleString()}, tokens binary")
 
 
 _LOADED: dict[tuple[bytes, bytes], tuple[Encoder, Encoder]] = {}
@@ -143,49 +152,51 @@ def _encoders(vocabularies: tuple[bytes, bytes]) -> tuple[Encoder, Encoder]:
     return _LOADED[vocabularies]
 
 
-def _tokens(encoders: tuple[Encoder, Encoder], text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    if text and (a := encoders[0].ids(text)) is not None and (b := encoders[1].ids(text)) is not None:
-        return a, b
-    return np.zeros(0, np.int64), np.zeros(0, np.int64)
+class Aligned:
+    """The tokens and groups of some texts behind each other."""
 
+    def __init__(self, tokens: list[bytes]) -> None:
+        lists = [unpacked(data, 4) for data in tokens]
+        self.n_a, self.n_b, self.groups, _ = np.array([[len(own) for own in text] for text in lists], np.int64).reshape(-1, 4).T
+        self.a, self.b, a_sizes, b_sizes = (np.concatenate(own) for own in zip(*lists))
+        self.a_ends, self.b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(start, TOGETHER) for start in range(0, batch.num_rows, TOGETHER))
+    def links(self) -> np.ndarray:
+        """The two ids at the end of each group as one number, B's in the upper half."""
+        return self.b[self.b_ends - 1] << 32 | self.a[self.a_ends - 1]
 
+    def texts(self) -> list[str]:
+        """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
+        ids, marks = np.concatenate([self.a, self.b]), np.full(len(self.a) + len(self.b), ",")
+        marks[self.a_ends - 1], marks[len(self.a) + self.b_ends - 1] = "|", ";"
+        # A token stands behind all tokens of the groups before it, and a B token also behind its own group's A tokens.
+        group = [np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)) for ends in (self.a_ends, self.b_ends)]
+        places = np.concatenate([np.arange(len(self.a)) + np.append(0, self.b_ends)[group[0]], np.arange(len(self.b)) + self.a_ends[group[1]]])
+        parts = np.empty(len(ids), object)
+        parts[places] = [f"{i}{mark}" for i, mark in zip(ids.tolist(), marks.tolist())]
+        ends = np.cumsum(self.n_a + self.n_b)
+        return ["".join(parts[i:j])[:-1] for i, j in zip([0, *ends], ends)]
 
-def _linked(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """All tokens and group ends (exclusive) of both sides, and the linked ids of each group as one number, B's first."""
-    a, b, a_sizes, b_sizes = (batch.column(n).flatten().to_numpy().astype(np.int64) for n in ("a", "b", "a_sizes", "b_sizes"))
-    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    return a, b, a_ends, b_ends, b[b_ends - 1] << 32 | a[a_ends - 1]
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Aligned]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TOGETHER):
+            part = batch.slice(start, TOGETHER)
+            yield part.column(0), Aligned(part.column(1).to_pylist())
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """``a``, ``b`` and ``n``: how often two ids are linked in all texts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            pairs, n = np.unique(_linked(batch)[-1], return_counts=True)
+        for _, texts in _slices(batches):
+            pairs, n = np.unique(texts.links(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], ["pair", "n"])
 
-    counted = aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(rows, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = aligned.mapInArrow(rows, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     return counted.select(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("a"), F.shiftright("pair", 32).alias("b"), "n")
 
 
-def _texts(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, groups: np.ndarray) -> list[str]:
-    """Each text's groups as ``a1,a2|b1;a3|b2,b3``; ``groups`` has their number by text."""
-    marks = {name: np.full(len(ids), ",") for name, ids in (("a", a), ("b", b))}
-    marks["a"][a_ends - 1], marks["b"][b_ends - 1] = "|", ";"
-    # A token stands behind all tokens of the groups before it, and a B token also behind its own group's A tokens.
-    a_group, b_group = np.repeat(np.arange(len(a_ends)), np.diff(a_ends, prepend=0)), np.repeat(np.arange(len(b_ends)), np.diff(b_ends, prepend=0))
-    order = np.concatenate([np.arange(len(a)) + np.append(0, b_ends)[a_group], np.arange(len(b)) + a_ends[b_group]])
-    parts = np.empty(len(order), object)
-    parts[order] = [f"{i}{m}" for i, m in zip(np.concatenate([a, b]).tolist(), np.concatenate([marks["a"], marks["b"]]).tolist())]
-    ends = np.append(0, a_ends + b_ends)[np.append(0, np.cumsum(groups))]
-    return ["".join(parts[i:j])[:-1] for i, j in zip(ends[:-1], ends[1:])]
-
-
 def alignment_report(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``, ``count_sum`` and ``groups`` of each text.
 
@@ -195,7 +206,7 @@ def alignment_report(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes
     and an empty list. Repeated rows count each time.
     """
     spark: SparkSession = docs.sparkSession
-    aligned = materialize(aligned_tokens(docs, byte_vocabulary, piece_model, id_col, text_col).withColumnRenamed(id_col, "id"))
+    aligned = materialize(aligned_tokens(docs, byte_vocabulary, piece_model, id_col, text_col))
     counts = materialize(link_counts(aligned))
     best = counts.groupBy("b").agg(F.max("n").alias("most"))
     known = counts.join(best, "b").select((F.shiftleft("b", 32) + F.col("a")).alias("pair"), "n", (F.col("n") == F.col("most")).alias("best")).toArrow()
@@ -205,15 +216,12 @@ def alignment_report(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = sent.value
-        for batch in _slices(batches):
-            a, b, a_ends, b_ends, links = _linked(batch)
-            n_a, n_b, groups = (batch.column(c).value_lengths().to_numpy() for c in ("a", "b", "a_sizes"))
-            at = np.searchsorted(pairs, links)
-            sums = [np.append(0, np.cumsum(v[at], dtype=np.int64)) for v in (best, n)]
-            ends = np.append(0, np.cumsum(groups))
-            n_best, count_sum = (s[ends[1:]] - s[ends[:-1]] for s in sums)
-            texts = _texts(a, b, a_ends, b_ends, groups)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(v, pa.int64()) for v in (n_a, n_b, groups, groups, n_best, count_sum)), pa.array(texts, pa.string())], ["id", *numbers, "groups"])
+        for ids, texts in _slices(batches):
+            at = np.searchsorted(pairs, texts.links())
+            ends = np.cumsum(texts.groups)
+            sums = (np.append(0, np.cumsum(v[at], dtype=np.int64)) for v in (best, n))
+            found = [texts.n_a, texts.n_b, texts.groups, texts.groups, *(s[ends] - s[ends - texts.groups] for s in sums)]
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found), pa.array(texts.texts(), pa.string())], ["id", *numbers, "groups"])
 
     id_type = aligned.schema["id"].dataType.simpleString()
     return aligned.mapInArrow(rows, f"id {id_type}, " + ", ".join(f"{n} long" for n in numbers) + ", groups string").withColumnRenamed("id", id_col)
