@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +153,15 @@ def _encoders(vocabularies: tuple[bytes, bytes]) -> tuple[Encoder, Encoder]:
     return _LOADED[vocabularies]
 
 
+_MARKS = ",|;"
+
+
+@cache
+def _written(size: int) -> np.ndarray:
+    """The ids below ``size`` as text, with each of the marks behind them."""
+    return np.array([[f"{i}{mark}" for i in range(size)] for mark in _MARKS], object)
+
+
 class Aligned:
     """The tokens and groups of some texts behind each other."""
 
@@ -167,13 +177,14 @@ class Aligned:
 
     def texts(self) -> list[str]:
         """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
-        ids, marks = np.concatenate([self.a, self.b]), np.full(len(self.a) + len(self.b), ",")
-        marks[self.a_ends - 1], marks[len(self.a) + self.b_ends - 1] = "|", ";"
+        ids = np.concatenate([self.a, self.b])
+        marks = np.full(len(ids), _MARKS.index(","))
+        marks[self.a_ends - 1], marks[len(self.a) + self.b_ends - 1] = map(_MARKS.index, "|;")
         # A token stands behind all tokens of the groups before it, and a B token also behind its own group's A tokens.
         group = [np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)) for ends in (self.a_ends, self.b_ends)]
         places = np.concatenate([np.arange(len(self.a)) + np.append(0, self.b_ends)[group[0]], np.arange(len(self.b)) + self.a_ends[group[1]]])
         parts = np.empty(len(ids), object)
-        parts[places] = [f"{i}{mark}" for i, mark in zip(ids.tolist(), marks.tolist())]
+        parts[places] = _written(1 << int(ids.max(initial=0)).bit_length())[marks, ids]
         ends = np.cumsum(self.n_a + self.n_b)
         return ["".join(parts[i:j])[:-1] for i, j in zip([0, *ends], ends)]
 
