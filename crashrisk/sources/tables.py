@@ -9,7 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashrisk.schema import PERSON_SCHEMA, SCENARIO_SCHEMA, SEARCH_REQUEST_SCHEMA
+from crashrisk.schema import (
+    CRASH_SITE_SCHEMA,
+    PERSON_SCHEMA,
+    ROAD_SEGMENT_SCHEMA,
+    SCENARIO_SCHEMA,
+    SEARCH_REQUEST_SCHEMA,
+    TRAFFIC_COUNT_SCHEMA,
+)
 
 
 def _table_path(data_dir: str, name: str) -> str:
@@ -48,3 +55,18 @@ def search_requests_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persons_path(data_dir: str) -> str:
     return _table_path(data_dir, "crash_persons")
+
+
+def segments_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``road_segments`` table of a data folder."""
+    return spark.read.schema(ROAD_SEGMENT_SCHEMA).parquet(_table_path(data_dir, "road_segments"))
+
+
+def traffic_counts_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``traffic_counts`` table of a data folder."""
+    return spark.read.schema(TRAFFIC_COUNT_SCHEMA).parquet(_table_path(data_dir, "traffic_counts"))
+
+
+def crash_sites_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``crash_sites`` table of a data folder."""
+    return spark.read.schema(CRASH_SITE_SCHEMA).parquet(_table_path(data_dir, "crash_sites"))
