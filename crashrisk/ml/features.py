@@ -31,6 +31,21 @@ def stacked_features(prepared: DataFrame, features: list[str] = FEATURES) -> Dat
     return prepared.select(F.inline(pairs))
 
 
+def ranked_values(counts: DataFrame, groups: tuple[str, ...] = ("slot",)) -> DataFrame:
+    """``counts`` (groups, value, n, ...) with ``idx``: each value's rank in its group, from 0 by falling count, ties by code point.
+
+    All tasks sort together. A value's rank is its place in its sorted
+    partition plus the group's values in earlier partitions.
+    """
+    ordered = counts.orderBy(*groups, F.col("n").desc(), "value")
+    ordered = materialize(ordered.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")))
+    parts = ordered.groupBy(*groups, "part").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    earlier = Window.partitionBy(*groups).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*groups, "part", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    ranked = ordered.join(parts, [*groups, "part"])
+    return ranked.select(*counts.columns, (F.col("place") + F.col("shift")).cast("int").alias("idx"))
+
+
 def vocabulary_table(prepared: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row per feature and distinct non-null value: feature, slot, value, idx, n."""
     counts = (
@@ -39,18 +54,13 @@ def vocabulary_table(prepared: DataFrame, features: list[str] = FEATURES) -> Dat
         .groupBy("slot", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # A value's rank is its place in its sorted partition plus the feature's values in earlier partitions.
-    ordered = counts.orderBy("slot", F.col("n").desc(), "value")
-    ordered = materialize(ordered.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")))
-    parts = ordered.groupBy("slot", "part").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    earlier = Window.partitionBy("slot").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("slot", "part", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    ranked = ranked_values(counts)
     feature_name = F.element_at(F.array(*[F.lit(c) for c in features]), F.col("slot") + 1)
-    return ordered.join(parts, ["slot", "part"]).select(
+    return ranked.select(
         feature_name.alias("feature"),
         F.col("slot").cast("int").alias("slot"),
         "value",
-        (F.col("place") + F.col("shift")).cast("int").alias("idx"),
+        "idx",
         F.col("n").cast("bigint").alias("n"),
     )
 

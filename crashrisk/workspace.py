@@ -107,6 +107,19 @@ def materialize(df):
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_parts(df, column: str, values: list) -> list:
+    """Write ``df`` once, split by ``column``, and give back the part of each of ``values`` as its own table.
+
+    Spark knows each part's size, and so can broadcast the small ones in joins.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, "tables")
+    df.write.partitionBy(column).parquet(path)
+    reader = spark.read.schema(df.drop(column).schema)
+    folders = [f"{path}/{column}={value}" for value in values]
+    return [reader.parquet(f) if path_exists(spark, f) else spark.createDataFrame([], df.drop(column).schema) for f in folders]
+
+
 def _children(spark: SparkSession, base: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
