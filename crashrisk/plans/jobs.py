@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from crashrisk.functions.labels import impairment_score
 from crashrisk.ml import metrics as M
-from crashrisk.ml.features import decode_table, encode_rows, indexer_from_vocabulary, vocabulary_table, with_string_features
+from crashrisk.ml.dictionary import encode_by_join
+from crashrisk.ml.features import decode_table, encode_rows, vocabulary_table, with_string_features
 from crashrisk.ml.model import (
     NBParameters,
     class_statistics,
@@ -270,8 +271,7 @@ def decode_category_indices_job(spark, data_dir):
 
 def encode_training_set_job(spark, data_dir):
     prepared = prepared_table(spark, data_dir)
-    indexer = indexer_from_vocabulary(vocabulary_table(prepared))
-    return encode_rows(indexer, prepared).select(
+    return encode_by_join(prepared, vocabulary_table(prepared)).select(
         "CRASH_NUMB",
         F.col("PERS_NUMB").cast("int").alias("PERS_NUMB"),
         F.col("FATALITY_BIN").cast("double").alias("label"),

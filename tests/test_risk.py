@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from crashrisk.functions.timestamps import crash_timestamp
 from crashrisk.ml.backtest import yearly_backtest
-from crashrisk.ml.features import feature_assembler, indexer_from_vocabulary, vocabulary_table
-from crashrisk.ml.model import MissingClassError, fit_naive_bayes
+from crashrisk.ml.features import feature_assembler, indexer_from_vocabulary, vocabulary_table, with_string_features
+from crashrisk.ml.model import MissingClassError, fit_naive_bayes, score
 from crashrisk.ml.risk_factors import QUOTE_FACTORS, fatality_risk_factors
-from crashrisk.plans import risk_jobs
-from crashrisk.plans.model_store import prepared_table
+from crashrisk.operators.prepare import fill_scenario_features
+from crashrisk.plans import jobs, risk_jobs
+from crashrisk.plans.model_store import fatality_model, prepared_table
+from crashrisk.schema import FEATURES
+from crashrisk.sources.tables import scenarios_in
 
 
 def newton_weights(columns: list[np.ndarray], y: np.ndarray) -> dict[tuple[int, str], float]:
@@ -68,3 +71,49 @@ def test_later_years_dont_change_a_backtest(spark, small_dir):
     early = {tuple(r) for r in yearly_backtest(prepared.where("year < 2019")).collect()}
     assert early and early == {tuple(r) for r in yearly_backtest(prepared).where("year < 2019").collect()}
     assert yearly_backtest(prepared.where("FATALITY_BIN = 0")).count() == 0
+
+
+def pooled(scores: np.ndarray, labels: np.ndarray) -> dict[float, float]:
+    """The rising function with the least squared distance from the labels, by pooling neighbours that fall."""
+    pools: list[list] = []
+    for value in np.unique(scores):
+        own = labels[scores == value]
+        pools.append([own.sum(), len(own), [value]])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            total, n, values = pools.pop()
+            pools[-1] = [pools[-1][0] + total, pools[-1][1] + n, pools[-1][2] + values]
+    return {value: total / n for total, n, values in pools for value in values}
+
+
+def test_calibration_is_the_best_rising_function(spark, small_dir):
+    test = jobs.holdout_predictions_job(spark, small_dir).select("p_fatal", "label").toPandas()
+    wanted = pooled(test["p_fatal"].to_numpy(), test["label"].to_numpy())
+    assert sum(wanted[p] for p in test["p_fatal"]) == pytest.approx(test["label"].sum())
+    found = risk_jobs.calibrated_scenario_scores_job(spark, small_dir).toPandas().sort_values("p_fatal")
+    assert len(found) == scenarios_in(spark, small_dir).count() == found["SCENARIO_ID"].nunique()
+    assert (found["p_calibrated"].diff().dropna() >= 0).all() and found["p_calibrated"].between(0, 1).all()
+    known = np.array(sorted(wanted))
+    for p, calibrated in zip(found["p_fatal"], found["p_calibrated"]):
+        at = np.searchsorted(known, p)
+        low, high = known[max(at - 1, 0)], known[min(at, len(known) - 1)]
+        low = high if p == high else low
+        assert wanted[low] - 1e-9 <= calibrated <= wanted[high] + 1e-9
+
+
+def test_score_changes_equal_scoring_changed_scenarios(spark, small_dir):
+    found = risk_jobs.scenario_score_changes_job(spark, small_dir)
+    vocabulary = vocabulary_table(prepared_table(spark, small_dir))
+    scenarios = fill_scenario_features(scenarios_in(spark, small_dir))
+    sizes = {r["feature"]: r["count"] for r in vocabulary.groupBy("feature").count().collect()}
+    known = {(r["feature"], r["value"]) for r in vocabulary.collect()}
+    wanted = sum(sizes[c] - ((c, r[c]) in known) for r in scenarios.collect() for c in FEATURES)
+    assert found.count() == wanted == found.select("SCENARIO_ID", "feature", "to_value").distinct().count()
+    some = found.where("SCENARIO_ID % 50 = 0").cache()
+    model = fatality_model(spark, small_dir).pipeline
+    changed = some.join(scenarios, "SCENARIO_ID").select(
+        "p_before", "p_after", "p_change", *(F.when(F.col("feature") == c, F.col("to_value")).otherwise(F.col(c)).alias(c) for c in FEATURES)
+    )
+    rescored = score(model, with_string_features(changed))
+    assert rescored.agg(F.max(F.abs(F.col("p_after") - F.col("p_fatal")))).first()[0] < 1e-9
+    scores = jobs.score_scenarios_job(spark, small_dir)
+    assert some.join(scores, "SCENARIO_ID").where("p_before != p_fatal or abs(p_after - p_before - p_change) > 0").count() == 0
