@@ -4,25 +4,28 @@ A logistic regression gives each value of each factor a weight. Weights are
 pulled towards 0 by half the sum of their squares, so rare values stay close to
 the average and the best weights are unique. Equal rows are grouped before
 fitting: every pass reads one row per combination of values, not per record.
+
+Newton's method needs few passes. In each, Spark adds up the loss, its slopes and
+its curvature for every two values that occur together; the equations for
+the next weights are solved on the driver. Their number is that of the values, so factors are categories, not open text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashrisk.ml.dictionary import look_up
 from crashrisk.ml.model import MissingClassError
 from crashrisk.workspace import materialize
 
 QUOTE_FACTORS = ["LCLTY_NAME", "AGE_DRVR_YNGST", "AGE_DRVR_OLDEST", "WEATH_COND_DESCR", "ROAD_SURF_COND_DESCR"]
-#: Fitting ends when a pass improves the mean loss by less than this share.
-TOLERANCE = 1e-12
-MAX_PASSES = 1000
+#: Fitting ends when no weight moves by more than this.
+TOLERANCE = 1e-9
+MAX_PASSES = 100
 
 
 @dataclass
@@ -38,28 +41,55 @@ def combinations(prepared: DataFrame, factors: list[str]) -> DataFrame:
     return prepared.groupBy(*factors).agg(F.count("*").alias("records"), F.sum("FATALITY_BIN").cast("bigint").alias("fatal_records"))
 
 
+def loss_of(groups: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss at ``weights``, its slope by weight and its curvature by every two weights, without the penalty.
+
+    ``groups`` has the places ``at`` of each combination's weights, ``records`` and ``fatal_records``.
+    """
+    known = F.array(*map(F.lit, weights.tolist()))
+    odds = groups.withColumn("odds", F.aggregate("at", F.lit(0.0), lambda total, i: total + F.get(known, i)))
+    p = 1 / (1 + F.exp(-F.col("odds")))
+    missed = F.greatest("odds", F.lit(0.0)) + F.log1p(F.exp(-F.abs("odds")))  # what a non-fatal record costs
+    pairs = F.flatten(F.transform("at", lambda i: F.transform(F.filter("at", lambda j: j >= i), lambda j: F.struct(i.alias("i"), j.alias("j")))))
+    rows = odds.select(
+        F.inline(pairs),
+        (F.col("records") * missed - F.col("fatal_records") * F.col("odds")).alias("loss"),
+        (F.col("records") * p - F.col("fatal_records")).alias("slope"),
+        (F.col("records") * p * (1 - p)).alias("curve"),
+    )
+    sums = rows.groupBy("i", "j").agg(F.sum("loss").alias("loss"), F.sum("slope").alias("slope"), F.sum("curve").alias("curve")).toPandas()
+    i, j, curve = sums["i"].to_numpy(), sums["j"].to_numpy(), np.zeros((len(weights), len(weights)))
+    curve[i, j] = curve[j, i] = sums["curve"]
+    own = sums[i == j].set_index("i").sort_index()
+    return float(own["loss"].iloc[-1]), own["slope"].to_numpy(), curve  # the last weight is the intercept's, which all records have
+
+
 def fit_fatality_odds(groups: DataFrame, factors: list[str]) -> FatalityOdds:
     """The weights with the least loss over ``combinations``; nulls must be filled."""
     totals = groups.agg(F.sum("records").alias("n"), F.sum("fatal_records").alias("fatal")).first()
     if not totals["fatal"] or totals["fatal"] == totals["n"]:
         raise MissingClassError("records must hold both fatal and non-fatal outcomes")
-    outcomes = [(1.0, F.col("fatal_records")), (0.0, F.col("records") - F.col("fatal_records"))]
-    outcomes = F.array(*(F.struct(F.lit(label).alias("label"), n.cast("double").alias("weight")) for label, n in outcomes))
-    rows = groups.select(*factors, F.inline(outcomes)).where("weight > 0")
-    numbers, flags = [f"{c}_number" for c in factors], [f"{c}_flags" for c in factors]
-    encoder = Pipeline(
-        stages=[
-            StringIndexer(inputCols=factors, outputCols=numbers, stringOrderType="alphabetAsc"),
-            OneHotEncoder(inputCols=numbers, outputCols=flags, dropLast=False),
-            VectorAssembler(inputCols=flags, outputCol="features"),
-        ]
-    ).fit(rows)
-    # The estimator averages the loss over all records, so the penalty is divided by their number as well.
-    estimator = LogisticRegression(weightCol="weight", regParam=1 / totals["n"], standardization=False, maxIter=MAX_PASSES, tol=TOLERANCE)
-    model = estimator.fit(encoder.transform(rows).select("features", "label", "weight"))
-    names = [(factor, value) for factor, values in zip(factors, encoder.stages[0].labelsArray) for value in values]
-    weights = [(*name, float(weight)) for name, weight in zip(names, model.coefficients.toArray())]
-    return FatalityOdds(model.intercept, groups.sparkSession.createDataFrame(weights, "factor string, value string, weight double"))
+    values = F.array(*(F.struct(F.lit(i).alias("slot"), F.col(c).alias("value")) for i, c in enumerate(factors)))
+    names = sorted(tuple(r) for r in groups.select(F.inline(values)).distinct().collect())  # as many as the model has weights
+    places = groups.sparkSession.createDataFrame([(*name, i) for i, name in enumerate(names)], "slot int, value string, at int")
+    placed = look_up(groups, places, "at", factors)
+    placed = materialize(placed.select(F.array(*(f"{c}_at" for c in factors), F.lit(len(names))).alias("at"), "records", "fatal_records"))
+
+    penalty = np.append(np.ones(len(names)), 0.0)
+    weights, step, least = np.append(np.zeros(len(names)), np.log(totals["fatal"] / (totals["n"] - totals["fatal"]))), np.zeros(1), np.inf
+    for _ in range(MAX_PASSES):
+        loss, slope, curve = loss_of(placed, weights)
+        loss += (penalty * weights**2).sum() / 2
+        if loss > least + 1e-9 * abs(least):  # too far: go half the way back
+            step = step / 2
+            weights = weights - step
+            continue
+        least, step = loss, -np.linalg.solve(curve + np.diag(penalty), slope + penalty * weights)
+        weights = weights + step
+        if np.abs(step).max() < TOLERANCE:
+            break
+    table = [(factors[slot], value, float(weight)) for (slot, value), weight in zip(names, weights)]
+    return FatalityOdds(float(weights[-1]), groups.sparkSession.createDataFrame(table, "factor string, value string, weight double"))
 
 
 def fatality_risk_factors(prepared: DataFrame, factors: list[str] = QUOTE_FACTORS) -> DataFrame:

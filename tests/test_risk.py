@@ -37,9 +37,9 @@ def test_risk_factors_equal_newtons_solution(spark, small_dir):
     found = risk_jobs.fatality_risk_factors_job(spark, small_dir).toPandas()
     got = {(QUOTE_FACTORS.index(f), v): np.log(o) for f, v, o in zip(found["factor"], found["value"], found["odds_factor"])}
     assert got.keys() == wanted.keys()
-    assert max(abs(got[k] - wanted[k]) for k in wanted) < 2e-4
+    assert max(abs(got[k] - wanted[k]) for k in wanted) < 1e-8
     sums = found.assign(log=np.log(found["odds_factor"])).groupby("factor")[["log", "records", "fatal_records"]].sum()
-    assert sums["log"].abs().max() < 1e-3 and set(sums["records"]) == {len(rows)} and set(sums["fatal_records"]) == {rows["FATALITY_BIN"].sum()}
+    assert sums["log"].abs().max() < 1e-8 and set(sums["records"]) == {len(rows)} and set(sums["fatal_records"]) == {rows["FATALITY_BIN"].sum()}
 
 
 def test_risk_factors_need_both_outcomes(spark, small_dir):
