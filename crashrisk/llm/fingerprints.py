@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashrisk.functions.timestamps import let
+
 SHINGLE_WORDS = 5
 #: One hash of this many is kept.
 KEPT_OF = 4
@@ -19,38 +21,44 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def with_sketch(df: DataFrame, text_col: str, sketch_col: str) -> DataFrame:
-    """``df`` with ``sketch_col``: the sorted distinct hashes (63 bits) that a text keeps.
+    """``df`` with ``sketch_col``: ``hashes``, the sorted distinct hashes (63 bits) below the threshold, and ``least``, the smallest of all.
 
     Capitals count as small letters. A text of fewer than five words is one
-    shingle; null texts and texts without words have an empty sketch. Any other
-    text keeps its smallest hash at least.
+    shingle; null texts and texts without words have no hashes and a null ``least``.
+    A short text may have nothing below the threshold; ``least`` still tells such texts apart.
     """
-    words, hashes = f"{sketch_col}_words", f"{sketch_col}_hashes"
-    trimmed = F.btrim(F.lower(F.coalesce(text_col, F.lit(""))), F.lit(_WHITE_SPACE))
-    df = df.withColumn(words, F.transform(F.split(trimmed, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)))
-    first = F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
-    shingles = F.transform(first, lambda h, i: F.shiftrightunsigned(F.xxhash64(h, *(F.get(words, i + k) for k in range(1, SHINGLE_WORDS))), 1))
-    df = df.withColumn(hashes, F.when(trimmed == "", F.array().cast("array<long>")).otherwise(shingles)).drop(words)
-    low = F.filter(hashes, lambda h: h < 2**63 // KEPT_OF)
-    kept = F.when((F.size(low) > 0) | (F.size(hashes) == 0), low).otherwise(F.array(F.array_min(hashes)))
-    return df.withColumn(sketch_col, F.array_sort(F.array_distinct(kept))).drop(hashes)
 
+    def of_words(words: Column) -> Column:
+        first = F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
+        return F.transform(first, lambda h, i: F.shiftrightunsigned(F.xxhash64(h, *(F.get(words, i + k) for k in range(1, SHINGLE_WORDS))), 1))
 
-def fingerprint(sketch: Column) -> Column:
-    """The sketch as text: 16 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    def kept(hashes: Column) -> Column:
+        low = F.filter(hashes, lambda h: h < 2**63 // KEPT_OF)
+        return F.struct(F.array_sort(F.array_distinct(low)).alias("hashes"), F.array_min(hashes).alias("least"))
+
+    trimmed = F.btrim(F.lower(F.coalesce(text_col, F.lit(""))), F.lit(_WHITE_SPACE))
+    words = F.transform(F.split(trimmed, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
+    shingles = F.when(trimmed == "", F.array().cast("array<long>")).otherwise(let(words, of_words))
+    return df.withColumn(sketch_col, let(shingles, kept))
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return F.when(whole > 0, part / whole).otherwise(1.0)
+def fingerprint(sketch: Column) -> Column:
+    """The sketch as text: 16 hexadecimal digits for each hash, or for the smallest one of all if none is below the threshold."""
+    hashes = F.when(F.size(sketch["hashes"]) > 0, sketch["hashes"]).otherwise(F.array_compact(F.array(sketch["least"])))
+    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of the shingles of both texts that they have in common; 1 for two empty sketches."""
-    common = F.size(F.array_intersect(a, b))
-    return _share(common, F.size(a) + F.size(b) - common)
+    """Estimated share of the shingles of both texts that they have in common.
+
+    Of two texts without a hash below the threshold, those with the same smallest hash count as equal (1), others as different (0).
+    """
+    common = F.size(F.array_intersect(a["hashes"], b["hashes"]))
+    every = F.size(a["hashes"]) + F.size(b["hashes"]) - common
+    return F.when(every > 0, common / every).otherwise(a["least"].eqNullSafe(b["least"]).cast("double"))
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of a text's shingles that another has too; 1 if the first has none."""
-    return _share(F.size(F.array_intersect(part, whole)), F.size(part))
+    """Estimated share of a text's shingles that another has too; 1 if the first has none, null if none of them is below the threshold."""
+    n = F.size(part["hashes"])
+    return F.when(n > 0, F.size(F.array_intersect(part["hashes"], whole["hashes"])) / n).when(part["least"].isNull(), 1.0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts of each language that the automata learn from, and characters taken of each.
-SAMPLE_TEXTS = 150
+#: Labelled texts that the automata learn from, of each language and of all, and characters taken of each at a place anywhere in it.
+SAMPLE_TEXTS, ALL_SAMPLE_TEXTS = 150, 1200
 SAMPLE_CHARS = 2000
 UNKNOWN = "und"
 #: Words remembered per process; when full, the memory starts again.
 MOST_WORDS = 1 << 20
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Runs of letters. Python's own word characters also hold numbers, such as one half.
+_LETTERS = re.compile("[^\\W_" + "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha()) + "]+")
 _SHIFT = 48
 
 
@@ -100,22 +102,39 @@ class CrossParser:
         return self.languages[best], float(1 - counts[best] / behind.min()) if len(behind) else 1.0
 
 
+_LOADED: dict[frozenset, CrossParser] = {}
+
+
+def _parser(samples: dict[str, str]) -> CrossParser:
+    """The process's parser for these samples, built once."""
+    key = frozenset(samples.items())
+    if key not in _LOADED:
+        _LOADED.clear()
+        _LOADED[key] = CrossParser(samples)
+    return _LOADED[key]
+
+
 def labelled_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:
-    """Small text samples by language: ``SAMPLE_TEXTS`` texts at most, the same ones each time.
+    """Small text samples by language, the same ones each time.
 
-    Only the sample reaches the driver: each language's share of texts is set by its count.
+    Each language has ``SAMPLE_TEXTS`` texts at most, fewer if there are so many
+    languages that they would be more than ``ALL_SAMPLE_TEXTS`` together; so the
+    automata's memory has a bound. Only the sample reaches the driver.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    rates = {r[0]: 2 * SAMPLE_TEXTS / r[1] for r in usable.groupBy(lang_col).count().toLocalIterator()}
-    if not rates:
+    sizes = {r[0]: r[1] for r in usable.groupBy(lang_col).count().toLocalIterator()}
+    if not sizes:
         return {}
+    most = min(SAMPLE_TEXTS, max(1, ALL_SAMPLE_TEXTS // len(sizes)))
+    rates = {lang: 2 * most / n + 10 / n for lang, n in sizes.items()}
     chance = F.shiftrightunsigned(F.xxhash64(id_col, F.lit("sample")), 11) / F.lit(float(2**53))
     rate = F.create_map(*(F.lit(x) for pair in rates.items() for x in pair))[F.col(lang_col)]
-    picked = usable.where(chance < rate).select(F.col(lang_col).alias("lang"), chance.alias("place"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+    start = 1 + F.pmod(F.xxhash64(id_col, F.lit("start")), F.greatest(F.length(text_col) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
+    picked = usable.where(chance < rate).select(F.col(lang_col).alias("lang"), chance.alias("place"), F.substr(text_col, start, F.lit(SAMPLE_CHARS)).alias("text"))
     texts: dict[str, list[str]] = {}
     for row in sorted(picked.toLocalIterator(), key=lambda r: (r["place"], r["text"])):
         texts.setdefault(row["lang"], []).append(" ".join(_LETTERS.findall(row["text"].lower())))
-    return {lang: f" {' '.join(own[:SAMPLE_TEXTS])} " for lang, own in texts.items()}
+    return {lang: f" {' '.join(own[:most])} " for lang, own in texts.items()}
 
 
 def predicted_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -126,7 +145,7 @@ def predicted_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_
     samples = docs.sparkSession.sparkContext.broadcast(labelled_samples(docs.where(learn_from), id_col, text_col, lang_col))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = CrossParser(samples.value)
+        parser = _parser(samples.value)
         for batch in batches:
             found = [parser.predict(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["id", "lang_pred", "score"])
