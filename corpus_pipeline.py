@@ -15,6 +15,8 @@ from crashrisk.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, SIMHASH_MAX_
 from crashrisk.llm.tokens import tokenizer_json
 from crashrisk.workspace import materialize
 
+ROW_ID = "__row_id"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -22,11 +24,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, one row of each id; rows without an id stay."""
-    prints = near_duplicates.simhash_fingerprints(docs, SIMHASH_SHINGLE_WORDS)
-    groups = near_duplicates.near_duplicate_groups(prints, SIMHASH_MAX_DISTANCE)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """One document of each group of near-duplicates.
+
+    Documents go by a hash of id and text, so that different texts with one id, or without any, count as different documents.
+    """
+    row_id = F.xxhash64("doc_id", "text")
+    prints = near_duplicates.simhash_fingerprints(docs.withColumn(ROW_ID, row_id), SIMHASH_SHINGLE_WORDS, id_col=ROW_ID)
+    groups = near_duplicates.near_duplicate_groups(prints, SIMHASH_MAX_DISTANCE, id_col=ROW_ID)
+    first = groups.where(F.col(ROW_ID) == F.col("component_id")).select(ROW_ID)
+    return docs.withColumn(ROW_ID, row_id).join(first, ROW_ID, "left_semi").dropDuplicates([ROW_ID]).drop(ROW_ID)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

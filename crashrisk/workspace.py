@@ -1,16 +1,14 @@
 """Where jobs keep what they write: prepared tables, models, exports, stream state.
 
 Everything goes under the session's ``spark.checkpoint.dir``, which on a
-cluster must name a shared, fault-tolerant folder (HDFS, S3, ...). A missing
-setting is an error there, because a job that writes to one executor's disk does
-not survive the loss of that executor. Only a local-mode session, which has no
-other machine, gets a scratch folder of its own.
+cluster must name a shared, fault-tolerant folder (HDFS, S3, ...): a job that
+writes to one executor's disk does not survive the loss of that executor. Where it
+isn't set, a folder in the session's warehouse serves, which executors share as well.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import time
 import uuid
 
@@ -23,18 +21,14 @@ FINISHED = "_FINISHED"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``, or one in the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no executor to lose; a scratch folder
-        # stands in for shared storage there, and only there.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/crashrisk"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -148,7 +148,7 @@ def test_hotspot_centres_are_stable(spark, small_dir):
     assert [r["centre_id"] for r in out] == list(range(20)) and all(r["crashes"] > 0 for r in out)
     centres = [(r["lat"], r["lon"]) for r in out]
     points = hotspots.crash_points(persons_in(spark, small_dir))
-    means = points.groupBy(hotspots.nearest_centre(centres).alias("c")).agg(F.avg("LAT").alias("a"), F.avg("LON").alias("b"))
+    means = points.groupBy(hotspots.nearest_centre(centres)["i"].alias("c")).agg(F.avg("LAT").alias("a"), F.avg("LON").alias("b"))
     for r in means.collect():
         assert abs(r["a"] - centres[r["c"]][0]) <= 1e-6 and abs(r["b"] - centres[r["c"]][1]) <= 1e-6
     assert sum(r["crashes"] for r in out) == points.count()
