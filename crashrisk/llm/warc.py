@@ -3,13 +3,15 @@
 A record ends with two line ends, so Spark's text files with that separator are
 archives, written and read through its own file systems and codecs. A capture is
 scattered over records: what was asked, what came back, and remarks about it.
-Requests and metadata name their response, by which the parts are joined.
+They name each other as concurrent, by which the parts are joined.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 _END = "\r\n\r\n"
 #: Start of the next record. It holds no start of itself, else Spark could miss it where its read buffer ends.
 _NEXT = "\nWARC/1."
+_KEPT = "__kept_payload"
+_LENGTH = re.compile(r"\s*(\d+)")
 RECORD_SCHEMA = "type string, record_id string, uri string, concurrent_to string, refers_to string, payload_bytes long, payload_sha1 string, payload binary, complete boolean"
 
 
@@ -27,11 +31,11 @@ def mark_revisits(pages: DataFrame, id_col: str, payload_col: str, least_bytes:
     Payloads under ``least_bytes`` are never compared. A null payload is empty.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    digest = F.when(F.octet_length(payload) >= least_bytes, F.sha1(payload))
-    kept = pages.select(F.col(id_col).alias("kept_id"), digest.alias("kept_sha1")).groupBy("kept_sha1")
-    kept = kept.agg(F.max("kept_id").alias("kept_id"), F.count("*").alias("n")).where("n > 1 and kept_sha1 is not null")
-    joined = pages.withColumn("payload_sha1", F.sha1(payload)).join(kept, (F.octet_length(payload) >= least_bytes) & (F.col("payload_sha1") == F.col("kept_sha1")), "left")
-    return joined.withColumn("same_as", F.when(F.col("kept_id") != F.col(id_col), F.col("kept_id"))).drop("kept_id", "kept_sha1", "n")
+    long = F.octet_length(payload) >= least_bytes
+    kept = pages.where(long).groupBy(F.sha1(payload).alias("sha1")).agg(F.max(id_col).alias("id"), F.count("*").alias("n")).where("n > 1")
+    kept = kept.select(F.struct("sha1", "id").alias(_KEPT))
+    joined = pages.withColumn("payload_sha1", F.sha1(payload)).join(kept, long & (F.col("payload_sha1") == F.col(_KEPT)["sha1"]), "left")
+    return joined.withColumn("same_as", F.when(F.col(_KEPT)["id"] != F.col(id_col), F.col(_KEPT)["id"])).drop(_KEPT)
 
 
 def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -40,12 +44,14 @@ def write_records(records: DataFrame, path: str, compression: str = "gzip") -> N
     ``records``: strings ``type``, ``record_id``, ``date``, ``uri``, ``content_type``,
     and possibly null ``concurrent_to``, ``refers_to``, ``payload_sha1``,
     ``http_head`` (an HTTP message's start, without its empty line) and
-    ``payload`` (string or binary).
+    ``payload`` (string or binary). Control characters in a ``uri``, which would
+    end its line, are written as %0A and the like.
     """
 
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value)
 
+    encoded = reduce(lambda text, i: F.replace(text, F.lit(chr(i)), F.lit(f"%{i:02X}")), [*range(32), 127], F.col("uri"))
     payload = F.coalesce(F.col("payload").cast("string"), F.lit(""))
     block = F.concat(F.coalesce(F.concat("http_head", F.lit(_END)), F.lit("")), payload)
     head = F.concat_ws(
@@ -54,7 +60,7 @@ def write_records(records: DataFrame, path: str, compression: str = "gzip") -> N
         line("WARC-Type", F.col("type")),
         line("WARC-Record-ID", F.concat(F.lit("<"), "record_id", F.lit(">"))),
         line("WARC-Date", F.col("date")),
-        line("WARC-Target-URI", F.col("uri")),
+        line("WARC-Target-URI", F.when(F.col("uri").rlike(r"\p{Cntrl}"), encoded).otherwise(F.col("uri"))),
         line("WARC-Concurrent-To", F.concat(F.lit("<"), "concurrent_to", F.lit(">"))),
         line("WARC-Refers-To", F.concat(F.lit("<"), "refers_to", F.lit(">"))),
         F.when(F.col("type") == "revisit", line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
@@ -72,10 +78,16 @@ def _head(data: bytes) -> tuple[dict[str, str], bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}, rest
 
 
+def _length(fields: dict[str, str]) -> int:
+    """The stated length; lengths given twice or with a unit count by their first number, others as 0."""
+    found = _LENGTH.match(fields.get("content-length", ""))
+    return int(found[1]) if found else 0
+
+
 def parse_record(data: bytes) -> dict | None:
     """Fields of ``RECORD_SCHEMA`` from a record without its version line's start; None while content is missing."""
     fields, content = _head(data)
-    length = int(fields.get("content-length", 0))
+    length = _length(fields)
     if len(content) < length:
         return None
     payload = content[:length]
@@ -84,7 +96,7 @@ def parse_record(data: bytes) -> dict | None:
         http, payload = _head(payload)
         size = len(payload)
         if fields.get("warc-type") == "revisit":
-            size, digest = int(http.get("content-length", 0)), fields.get("warc-payload-digest", "").removeprefix("sha1:")
+            size, digest = _length(http), fields.get("warc-payload-digest", "").removeprefix("sha1:")
     bare = {k: fields[k].strip("<>") for k in ("warc-record-id", "warc-concurrent-to", "warc-refers-to") if k in fields}
     return {
         "type": fields.get("warc-type"),
@@ -139,12 +151,29 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``capture_id``, ``response`` (a response or revisit record), ``requests`` and ``metadata``.
 
-    The lists hold the records that name the response as concurrent, and are
-    null if there are none. Records whose response is missing make a row
-    without it. Repeated responses keep a row each. All columns of ``records`` are carried.
+    Either side may name the other as concurrent, and a remark may name the
+    request. The lists hold the records that belong to the response so, and are
+    null if there are none. Records that no response belongs to make rows
+    without one: those that name the same record share a row, others have their
+    own. Repeated responses keep a row each. All columns of ``records`` are carried.
     """
     record = F.struct(*(F.col(f"`{c}`") for c in records.columns))
-    answers = records.where(F.col("type").isin("response", "revisit")).select(F.col("record_id").alias("capture_id"), record.alias("response"))
-    parts = records.where(F.col("type").isin("request", "metadata")).groupBy(F.col("concurrent_to").alias("capture_id"))
-    parts = parts.agg(F.collect_list(F.when(F.col("type") == "request", record)).alias("requests"), F.collect_list(F.when(F.col("type") == "metadata", record)).alias("metadata"))
-    return answers.join(parts, "capture_id", "full_outer")
+    is_answer = F.col("type").isin("response", "revisit")
+    answers = records.where(is_answer).select(F.col("record_id").alias("capture_id"), record.alias("response"))
+    parts = records.where(F.col("type").isin("request", "metadata")).select(record.alias("part"))
+
+    ids = records.where(F.col("type").isin("response", "revisit", "request", "metadata") & F.col("concurrent_to").isNotNull() & F.col("record_id").isNotNull())
+    ids = ids.select(F.when(is_answer, F.col("concurrent_to")).otherwise(F.col("record_id")).alias("id"), F.struct(~is_answer, F.when(is_answer, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("to")).alias("link"))
+    links = ids.groupBy("id").agg(F.min("link")["to"].alias("to"))  # what an answer says of a part goes before what the part says
+    further = links.select(F.col("id").alias("to"), F.col("to").alias("next"))
+    links = links.join(further, "to", "left").select("id", F.coalesce("next", "to").alias("capture_id"))
+    placed = parts.join(links, F.col("part.record_id") == F.col("id"), "left")
+    placed = placed.select(F.coalesce("capture_id", "part.concurrent_to", "part.record_id").alias("capture_id"), "part")
+
+    def of_type(name: str) -> Column:
+        return F.when(F.col("part.type") == name, F.col("part"))
+
+    named = placed.where("capture_id is not null").groupBy("capture_id").agg(F.collect_list(of_type("request")).alias("requests"), F.collect_list(of_type("metadata")).alias("metadata"))
+    nameless = placed.where("capture_id is null").select("capture_id", *(F.array_compact(F.array(of_type(t))).alias(n) for t, n in (("request", "requests"), ("metadata", "metadata"))))
+    captures = answers.join(named, "capture_id", "full_outer")
+    return captures.unionByName(nameless, allowMissingColumns=True)
