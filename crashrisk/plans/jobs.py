@@ -501,18 +501,19 @@ def smoothing_grid_search_job(spark, data_dir, grid=SMOOTHING_GRID, k: int = CV_
 
 
 def export_cleaned_csv_job(spark, data_dir):
-    """Write the prepared rows as the newest version of the headed CSV export and read it back.
+    """Export the prepared rows as headed CSV files, which replace the earlier export at the same place, and read them back.
 
-    Each run adds a version folder at the export's fixed place, from which
-    ``completed_version`` gives the newest finished one; earlier versions are
-    left for their readers, never deleted.
+    The export is written elsewhere and then moved, so its place never holds
+    a part of it. The earlier one is moved aside, not deleted.
     """
     from crashrisk.sources.csv_files import read_csv, write_csv
-    from crashrisk.workspace import new_version
+    from crashrisk.workspace import publish
 
-    path = new_version(job_dir(spark, "exports", "cleaned_csv"))
-    write_csv(_prepared(spark, data_dir), path)
-    return read_csv(spark, path, PREPARED_SCHEMA)
+    place = job_dir(spark, "exports", "cleaned_csv")
+    written = job_dir(spark, "unpublished_exports")
+    write_csv(_prepared(spark, data_dir), written)
+    publish(spark, written, place)
+    return read_csv(spark, place, PREPARED_SCHEMA)
 
 
 def exposure_adjusted_area_risk_job(spark, data_dir):

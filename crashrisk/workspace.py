@@ -139,3 +139,17 @@ def completed_version(spark: SparkSession, base: str, marker: str = "_SUCCESS")
 def new_version(base: str) -> str:
     """A new, unused version folder under ``base``; names sort by time."""
     return f"{base.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, folder: str, place: str) -> None:
+    """Move a finished ``folder`` to ``place``; what was there before moves to a new folder beside it.
+
+    Nothing is written at ``place`` itself, so a job that breaks off leaves the earlier content there.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(place).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path(place)) and not fs.rename(path(place), path(f"{place}-until-{time.time_ns()}")):
+        raise OSError(f"can't move the earlier content of {place}")
+    fs.mkdirs(path(place).getParent())
+    if not fs.rename(path(folder), path(place)):
+        raise OSError(f"can't move {folder} to {place}")

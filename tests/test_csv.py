@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashrisk.plans import jobs
-from crashrisk.schema import PERSON_SCHEMA
+from crashrisk.schema import PERSON_SCHEMA, PREPARED_SCHEMA
 from crashrisk.sources.csv_files import load_person_files, read_csv, write_csv
 from crashrisk.sources.tables import persons_in
+from crashrisk.workspace import job_dir
 
 
 def _scratch():
@@ -44,6 +46,32 @@ def test_export_of_prepared_rows_reads_back_equal(spark, odd_dir):
     assert back.exceptAll(prepared).count() == 0 and prepared.exceptAll(back).count() == 0
 
 
+def test_export_replaces_the_earlier_one(spark, small_dir, odd_dir, monkeypatch):
+    jobs.export_cleaned_csv_job(spark, odd_dir)
+    latest = jobs.export_cleaned_csv_job(spark, small_dir)
+    place = job_dir(spark, "exports", "cleaned_csv")
+    assert latest.count() == read_csv(spark, place, PREPARED_SCHEMA).count() == jobs.prepare_records_job(spark, small_dir).count()
+
+    def break_off(df, path):
+        df.limit(5).write.csv(path)
+        raise RuntimeError("broken off")
+
+    monkeypatch.setattr("crashrisk.sources.csv_files.write_csv", break_off)
+    with pytest.raises(RuntimeError):
+        jobs.export_cleaned_csv_job(spark, odd_dir)
+    assert read_csv(spark, place, PREPARED_SCHEMA).count() == latest.count()
+
+
+def test_header_with_spaces_is_rejected(spark):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("A", "B")])
+    folder = _scratch()
+    _write_headed(f"{folder}/spaced.csv", ["A", " B"], ["1,2"])
+    _write_headed(f"{folder}/good.csv", ['"B"', "A"], ["3,4"])
+    result = load_person_files(spark, folder, schema, f"{_scratch()}/out")
+    assert [tuple(r) for r in result.rows.collect()] == [("4", "3")]
+    assert [os.path.basename(r["file"]) for r in result.rejected.collect()] == ["spaced.csv"]
+
+
 def _write_headed(path, header, lines):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(",".join(header) + "\n")
