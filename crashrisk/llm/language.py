@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +24,7 @@ SAMPLE_CHARS = 2000
 UNKNOWN = "und"
 #: Words remembered per process; when full, the memory starts again.
 MOST_WORDS = 1 << 20
-#: Runs of letters. Python's own word characters also hold numbers, such as one half.
-_LETTERS = re.compile("[^\\W_" + "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha()) + "]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _SHIFT = 48
 
 
@@ -91,7 +89,7 @@ class CrossParser:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and how far the runner-up is behind it (0 to 1); ``UNKNOWN`` and 0 for texts without letters."""
         total, words = 0, _LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
+        if not self.languages or not (any(map(str.isalpha, words)) or any(map(str.isalpha, "".join(words)))):  # one half is no letter
             return UNKNOWN, 0.0
         known = self.known
         for word in words:

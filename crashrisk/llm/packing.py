@@ -104,5 +104,6 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> Dat
     at = F.col("rank") - F.col("low")
     sequence = F.col("first_sequence") + at % F.col("sequences")
     offset = F.col("first_offset") + F.floor(at / F.col("sequences")) * F.col("length")
-    joined = ranked.join(spark.createDataFrame(slots, slots_schema), here)
+    # Patterns are made of at most ``capacity`` lengths, whatever the number of pieces; so their table is small.
+    joined = ranked.join(F.broadcast(spark.createDataFrame(slots, slots_schema)), here)
     return joined.select(*pieces.columns, sequence.alias("sequence_id"), offset.alias("offset"))

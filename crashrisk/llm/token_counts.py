@@ -62,3 +62,16 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
         (F.col("total_tokens") - F.col("beyond_tokens") + F.col("beyond") * F.col("length")).alias("truncated_tokens"),
         "total_tokens",
     )
+
+
+def totals_at(histogram: DataFrame, limits: list[int]) -> DataFrame:
+    """What context limits of any number of tokens mean: ``limit``, ``fitting`` documents, their share ``quantile``, ``truncated_tokens`` and ``total_tokens``."""
+    length, limit = F.col("length"), F.col("limit")
+    rows = histogram.select("length", "documents", F.explode(F.array(*map(F.lit, limits)).cast("array<long>")).alias("limit"))
+    sums = rows.groupBy("limit").agg(
+        F.sum(F.when(length <= limit, F.col("documents")).otherwise(0)).alias("fitting"),
+        F.sum("documents").alias("all"),
+        F.sum(F.least(length, limit) * F.col("documents")).alias("truncated_tokens"),
+        F.sum(length * F.col("documents")).alias("total_tokens"),
+    )
+    return sums.select("limit", "fitting", (F.col("fitting") / F.col("all")).alias("quantile"), "truncated_tokens", "total_tokens")
