@@ -82,6 +82,21 @@ def _strip_top_level_parentheses(s: Column) -> Column:
     )
 
 
+def driver_entries(c: Column | str) -> Column:
+    """The packed driver text split into its entries, labels still on."""
+    return F.split(_col(c), _DRIVER_ENTRY_SPLIT)
+
+
+def driver_number(entry: Column) -> Column:
+    """The number in the entry's 'D<n>:' label, or null."""
+    return F.regexp_extract(entry, r"^\s*D(\d+):", 1).try_cast("int")
+
+
+def clean_driver_entry(entry: Column) -> Column:
+    """One driver's circumstances without label and outer parentheses."""
+    return F.trim(_strip_top_level_parentheses(F.regexp_replace(entry, r"^\s*D\d+:", "")))
+
+
 def first_driver_factor_clean(c: Column | str) -> Column:
     """The first driver's contributing circumstances, corrected.
 
@@ -89,9 +104,7 @@ def first_driver_factor_clean(c: Column | str) -> Column:
     inside an entry survives; the label is dropped, the outer parentheses of
     each top-level group are removed and the result is trimmed. Null stays null.
     """
-    first = F.get(F.split(_col(c), _DRIVER_ENTRY_SPLIT, 2), 0)
-    unlabelled = F.regexp_replace(first, r"^\s*D\d+:", "")
-    return F.trim(_strip_top_level_parentheses(unlabelled))
+    return clean_driver_entry(F.get(F.split(_col(c), _DRIVER_ENTRY_SPLIT, 2), 0))
 
 
 def first_vehicle_parts(c: Column | str) -> dict[str, Column]:

@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from crashrisk.ml.dictionary import look_up
 from crashrisk.ml.model import MissingClassError
+from crashrisk.ml.newton import least_loss
 from crashrisk.workspace import materialize
 
 QUOTE_FACTORS = ["LCLTY_NAME", "AGE_DRVR_YNGST", "AGE_DRVR_OLDEST", "WEATH_COND_DESCR", "ROAD_SURF_COND_DESCR"]
-#: Fitting ends when no weight moves by more than this.
-TOLERANCE = 1e-9
-MAX_PASSES = 100
 
 
 @dataclass
@@ -76,18 +74,8 @@ def fit_fatality_odds(groups: DataFrame, factors: list[str]) -> FatalityOdds:
     placed = materialize(placed.select(F.array(*(f"{c}_at" for c in factors), F.lit(len(names))).alias("at"), "records", "fatal_records"))
 
     penalty = np.append(np.ones(len(names)), 0.0)
-    weights, step, least = np.append(np.zeros(len(names)), np.log(totals["fatal"] / (totals["n"] - totals["fatal"]))), np.zeros(1), np.inf
-    for _ in range(MAX_PASSES):
-        loss, slope, curve = loss_of(placed, weights)
-        loss += (penalty * weights**2).sum() / 2
-        if loss > least + 1e-9 * abs(least):  # too far: go half the way back
-            step = step / 2
-            weights = weights - step
-            continue
-        least, step = loss, -np.linalg.solve(curve + np.diag(penalty), slope + penalty * weights)
-        weights = weights + step
-        if np.abs(step).max() < TOLERANCE:
-            break
+    start = np.append(np.zeros(len(names)), np.log(totals["fatal"] / (totals["n"] - totals["fatal"])))
+    weights = least_loss(lambda weights: loss_of(placed, weights), start, penalty)
     table = [(factors[slot], value, float(weight)) for (slot, value), weight in zip(names, weights)]
     return FatalityOdds(float(weights[-1]), groups.sparkSession.createDataFrame(table, "factor string, value string, weight double"))
 

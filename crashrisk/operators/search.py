@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashrisk.functions.text import clean_vehicle_entry, fold_case, vehicle_entries
@@ -103,8 +103,6 @@ def preview_matches(search_result: DataFrame, n: int = 20) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in SEARCH_COLUMNS]
     top = search_result.orderBy(*order).limit(n)
     # n is a small constant, so numbering the n kept rows in one partition is bounded.
-    from pyspark.sql import Window
-
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *SEARCH_COLUMNS)
 
 
@@ -153,6 +151,7 @@ _REQUEST_TO_CRITERION = {
     "ROAD": "ROAD_SURF_COND_DESCR",
     "WEATHER": "WEATH_COND_DESCR",
 }
+_SHARED_CRITERIA = ["LCLTY_NAME", "WEATH_COND_DESCR", "ROAD_SURF_COND_DESCR"]
 _GRAM = 3
 
 
@@ -218,27 +217,38 @@ def substring_match_pairs(criteria: DataFrame, values: DataFrame) -> DataFrame:
     return cand.filter(F.like(F.col("value"), like_contains_pattern_col(F.col("crit")))).select("crit", "value")
 
 
+def totals_by_criteria(records: DataFrame) -> DataFrame:
+    """Records (``n``) and search projections (``projections``) of every combination of criterion values.
+
+    A projection lacks driver age and vehicle, so records with different ones
+    can share it. ``others`` stands for the set of ages and vehicles that a projection
+    has; projections that agree in it and in the other criteria match the same requests, and
+    are counted once per set.
+    """
+    other = F.to_json(F.struct("DRIVER_AGE_TEXT", "VEHC_CONFIG_CL"))
+    rows = records.select(*SEARCH_COLUMNS, F.col("DRIVER_AGE").cast("string").alias("DRIVER_AGE_TEXT"), "VEHC_CONFIG_CL")
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    same = Window.partitionBy(*SEARCH_COLUMNS)
+    others = F.struct(F.bit_xor(F.xxhash64(other)).over(same).alias("a"), F.bit_xor(F.xxhash64(F.lit("b"), other)).over(same).alias("b"))
+    return rows.withColumn("others", others).groupBy(*_SHARED_CRITERIA, "DRIVER_AGE_TEXT", "VEHC_CONFIG_CL", "others").agg(F.sum("n").alias("n"), F.count("*").alias("projections"))
+
+
 def batch_search_counts(persons: DataFrame, requests: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """For every stored request: matching distinct records and distinct projections.
 
-    Plan: equal criteria are searched once. For each criterion column, a
+    Plan: records are totalled once per combination of criterion values, and
+    equal criteria are searched once. For each criterion column, a
     q-gram join finds the column values each criterion text matches, and
     per-value group counts give every request's number of candidates on that
     column. Each request is then driven by its most selective active
-    criterion: an equi-join on that column pairs it with record groups, and
-    the remaining criteria are checked on the pairs. The request side of that
-    join is broadcast when small enough, so the large, locality-skewed record
-    side is never shuffled for it. Requests with no active criterion count
+    criterion: an equi-join on that column pairs it with these totals, and
+    the remaining criteria are checked on the pairs. More records of known values
+    add no pairs. Requests with no active criterion count
     everything. ``records``, when given, are the already de-duplicated
     records of ``persons``.
     """
     reqs = normalized_requests(requests)
-    group_cols = list(dict.fromkeys(SEARCH_COLUMNS + ["DRIVER_AGE", "VEHC_CONFIG_CL"]))
-    records = (distinct_records(persons) if records is None else records).withColumn(
-        "DRIVER_AGE_TEXT", F.col("DRIVER_AGE").cast("string")
-    )
-    # Read by every branch below: one row per distinct (criteria columns, projection).
-    groups = materialize(records.groupBy(*group_cols, "DRIVER_AGE_TEXT").agg(F.count(F.lit(1)).alias("n")))
+    groups = materialize(totals_by_criteria(distinct_records(persons) if records is None else records))  # read by every branch below
     q = reqs.drop("SEARCH_ID").distinct()
 
     matches, candidates = {}, []
@@ -275,16 +285,17 @@ def batch_search_counts(persons: DataFrame, requests: DataFrame, records: DataFr
         pairs = groups.join(q_vals, groups[value_col] == q_vals["value"]).drop("value")
         pair_parts.append(pairs)
     pairs = reduce(lambda a, b: a.unionByName(b), pair_parts).filter(match_all())
-    per_projection = pairs.groupBy("q_key", *SEARCH_COLUMNS).agg(F.sum("n").alias("n"))
-    counted = per_projection.groupBy("q_key").agg(
-        F.sum("n").cast("bigint").alias("matched_records"), F.count(F.lit(1)).alias("matched_rows")
+    alike = [*_SHARED_CRITERIA, "others"]
+    sums = [F.sum("n").alias("n"), F.max("projections").alias("projections")]
+    counted = pairs.groupBy("q_key", *alike).agg(*sums).groupBy("q_key").agg(
+        F.sum("n").cast("bigint").alias("matched_records"), F.sum("projections").alias("matched_rows")
     )
 
     # Only one distinct request can have no active criterion; it counts everything.
     totals = (
-        groups.groupBy(*SEARCH_COLUMNS)
-        .agg(F.sum("n").alias("n"))
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("records"), F.count(F.lit(1)).alias("rows"))
+        groups.groupBy(*alike)
+        .agg(*sums)
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("records"), F.coalesce(F.sum("projections"), F.lit(0)).alias("rows"))
         .first()
     )
     everything = F.col("drive").isNull()

@@ -60,6 +60,12 @@ def segment_crash_rates(persons: DataFrame, sites: DataFrame, segments: DataFram
     )
 
 
+def segment_years(rates: DataFrame, segments: DataFrame) -> DataFrame:
+    """``segment_crash_rates`` with each segment's ``LENGTH_KM`` and ``ROAD_CLASS``."""
+    known = segments.where("LENGTH_KM > 0").groupBy("SEGMENT_ID").agg(F.min("LENGTH_KM").alias("LENGTH_KM"), F.min("ROAD_CLASS").alias("ROAD_CLASS"))
+    return rates.join(known, "SEGMENT_ID")
+
+
 # Reference SQL (DuckDB dialect) for the rates.
 SEGMENT_CRASH_RATES_SQL = f"""
 WITH exposure AS (
