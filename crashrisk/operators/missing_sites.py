@@ -44,7 +44,9 @@ def nearest_segments(searched: DataFrame, known: DataFrame) -> DataFrame:
     known = materialize(known.select("*", ((F.col("x") - left) / width).alias("u"), ((F.col("y") - bottom) / width).alias("v")))
     own = Window.partitionBy("px", "py")
     px, py = F.col("px"), F.col("py")
-    found, level, most = searched.select("px", "py", F.lit(0).cast("bigint").alias("i"), F.lit(0).cast("bigint").alias("j")), 0, CELL_LOCATIONS + 1
+    first = [F.lit(0).cast("bigint").alias(c) for c in "ij"]
+    found = materialize(searched.select("px", "py", *first))  # read back, the cell is a join key, not a constant that would make the join a nested loop
+    level, most = 0, CELL_LOCATIONS + 1
     while most > CELL_LOCATIONS and level < DEEPEST:
         level += 1
         box = [F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"), F.count("*").alias("locations")]
