@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from crashrisk.functions.timestamps import crash_timestamp
+from crashrisk.ml import what_if
 from crashrisk.ml.backtest import yearly_backtest
 from crashrisk.ml.features import feature_assembler, indexer_from_vocabulary, vocabulary_table, with_string_features
 from crashrisk.ml.model import MissingClassError, fit_naive_bayes, score
@@ -117,3 +118,9 @@ def test_score_changes_equal_scoring_changed_scenarios(spark, small_dir):
     assert rescored.agg(F.max(F.abs(F.col("p_after") - F.col("p_fatal")))).first()[0] < 1e-9
     scores = jobs.score_scenarios_job(spark, small_dir)
     assert some.join(scores, "SCENARIO_ID").where("p_before != p_fatal or abs(p_after - p_before - p_change) > 0").count() == 0
+
+
+def test_score_changes_are_spread_over_tasks_by_their_number(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(what_if, "TASK_ROWS", 50_000)
+    sizes = [r["count"] for r in risk_jobs.scenario_score_changes_job(spark, small_dir).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 4 and max(sizes) < sum(sizes) / 2
