@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from crashrisk.operators.prepare import distinct_records
 from crashrisk.plans import jobs
+from crashrisk.sources.tables import persons_in
 
 
 def _plan(df) -> str:
@@ -36,3 +38,9 @@ def test_batch_search_pairs_without_crossing(spark, small_dir):
 def test_scoring_adds_no_shuffle_before_the_final_aggregate(spark, small_dir):
     plan = _plan(jobs.area_risk_job(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_records_are_compared_only_after_they_are_dealt_out(spark, small_dir):
+    plan = _plan(distinct_records(persons_in(spark, small_dir)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
