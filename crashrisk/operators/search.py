@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashrisk.functions.text import clean_vehicle_entry, fold_case, vehicle_entries
-from crashrisk.operators.prepare import distinct_records, drop_unused_columns
+from crashrisk.ml.dictionary import look_up
+from crashrisk.ml.features import stacked_features
+from crashrisk.operators.prepare import distinct_records, drop_unused_columns, row_digest
 from crashrisk.schema import CRITERION_COLUMNS, SEARCH_COLUMNS
 from crashrisk.workspace import materialize
 
@@ -217,110 +219,66 @@ def substring_match_pairs(criteria: DataFrame, values: DataFrame) -> DataFrame:
     return cand.filter(F.like(F.col("value"), like_contains_pattern_col(F.col("crit")))).select("crit", "value")
 
 
-def totals_by_criteria(records: DataFrame) -> DataFrame:
-    """Records (``n``) and search projections (``projections``) of every combination of criterion values.
+def totals_by_kinds(records: DataFrame, kinds: list[str]) -> DataFrame:
+    """Records (``n``) and search projections (``projections``) of every combination of ``kinds``.
 
-    A projection lacks driver age and vehicle, so records with different ones
-    can share it. ``others`` stands for the set of ages and vehicles that a projection
-    has; projections that agree in it and in the other criteria match the same requests, and
-    are counted once per set.
+    A projection lacks driver age and vehicle, so records of different kinds
+    can share it. ``others`` is null where all records of a projection are of one combination. Elsewhere it
+    stands for the set of combinations; projections that agree in it match the same requests, and are counted
+    once per set.
     """
-    other = F.to_json(F.struct("DRIVER_AGE_TEXT", "VEHC_CONFIG_CL"))
-    rows = records.select(*SEARCH_COLUMNS, F.col("DRIVER_AGE").cast("string").alias("DRIVER_AGE_TEXT"), "VEHC_CONFIG_CL")
-    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
-    same = Window.partitionBy(*SEARCH_COLUMNS)
-    others = F.struct(F.bit_xor(F.xxhash64(other)).over(same).alias("a"), F.bit_xor(F.xxhash64(F.lit("b"), other)).over(same).alias("b"))
-    return rows.withColumn("others", others).groupBy(*_SHARED_CRITERIA, "DRIVER_AGE_TEXT", "VEHC_CONFIG_CL", "others").agg(F.sum("n").alias("n"), F.count("*").alias("projections"))
+    rows = records.select(row_digest(SEARCH_COLUMNS).alias("projection"), *kinds)
+    rows = rows.groupBy("projection", *kinds).agg(F.count("*").alias("n"))
+    same, own = Window.partitionBy("projection"), row_digest(kinds)
+    others = F.struct(F.bit_xor(own["a"]).over(same).alias("a"), F.bit_xor(own["b"]).over(same).alias("b"))
+    rows = rows.withColumn("others", F.when(F.count("*").over(same) > 1, others))
+    return rows.groupBy(*kinds, "others").agg(F.sum("n").alias("n"), F.count("*").alias("projections"))
 
 
 def batch_search_counts(persons: DataFrame, requests: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """For every stored request: matching distinct records and distinct projections.
 
-    Plan: records are totalled once per combination of criterion values, and
-    equal criteria are searched once. For each criterion column, a
-    q-gram join finds the column values each criterion text matches, and
-    per-value group counts give every request's number of candidates on that
-    column. Each request is then driven by its most selective active
-    criterion: an equi-join on that column pairs it with these totals, and
-    the remaining criteria are checked on the pairs. More records of known values
-    add no pairs. Requests with no active criterion count
-    everything. ``records``, when given, are the already de-duplicated
-    records of ``persons``.
+    Plan: equal criteria are searched once. For each criterion column, a q-gram
+    join finds the column values each criterion text matches. Values that match the same
+    texts are of one kind, and records are totalled once per combination of
+    kinds. Each total is then paired with the texts that its kinds match, or with no text,
+    one criterion after the other, as far as some request has these criteria together. So only matches
+    are paired, however many requests share a common criterion. ``records``, when given,
+    are the already de-duplicated records of ``persons``.
     """
     reqs = normalized_requests(requests)
-    groups = materialize(totals_by_criteria(distinct_records(persons) if records is None else records))  # read by every branch below
+    names, columns = list(_REQUEST_TO_CRITERION), list(_REQUEST_TO_CRITERION.values())
+    records = distinct_records(persons) if records is None else records
     q = reqs.drop("SEARCH_ID").distinct()
-
-    matches, candidates = {}, []
-    for req, col in _REQUEST_TO_CRITERION.items():
-        value_col = "DRIVER_AGE_TEXT" if req == "AGE" else col
-        crit = q.select(F.col(req).alias("crit")).where(F.col("crit").isNotNull()).distinct()
-        per_value = groups.groupBy(F.col(value_col).alias("value")).agg(F.count(F.lit(1)).alias("groups"))
-        m = materialize(substring_match_pairs(crit, per_value.select("value").where(F.col("value").isNotNull())))
-        matches[req] = m
-        sizes = m.join(per_value, "value").groupBy("crit").agg(F.sum("groups").alias("cand"))
-        candidates.append(
-            q.select("q_key", F.col(req).alias("crit"))
-            .join(sizes, "crit", "left")
-            .select("q_key", F.lit(req).alias("col"), F.coalesce("cand", F.lit(0)).alias("cand"))
-            .where(F.col("crit").isNotNull())
-        )
-    cand = reduce(lambda a, b: a.unionByName(b), candidates)
-    best = cand.groupBy("q_key").agg(F.min(F.struct("cand", "col")).alias("best"))
-    q = materialize(q.join(best, "q_key", "left").withColumn("drive", F.col("best.col")).drop("best"))
-
-    def match_all() -> Column:
-        conds = []
-        for req, col in _REQUEST_TO_CRITERION.items():
-            value = F.col("DRIVER_AGE_TEXT") if req == "AGE" else F.col(col)
-            conds.append(F.col(req).isNull() | F.coalesce(F.like(value, like_contains_pattern_col(F.col(req))), F.lit(False)))
-        return reduce(lambda a, b: a & b, conds)
-
-    pair_parts = []
-    for req, col in _REQUEST_TO_CRITERION.items():
-        value_col = "DRIVER_AGE_TEXT" if req == "AGE" else col
-        q_c = q.filter(F.col("drive") == req)
-        m = matches[req]
-        q_vals = q_c.join(m, q_c[req] == m["crit"]).drop("crit")
-        pairs = groups.join(q_vals, groups[value_col] == q_vals["value"]).drop("value")
-        pair_parts.append(pairs)
-    pairs = reduce(lambda a, b: a.unionByName(b), pair_parts).filter(match_all())
-    alike = [*_SHARED_CRITERIA, "others"]
-    sums = [F.sum("n").alias("n"), F.max("projections").alias("projections")]
-    counted = pairs.groupBy("q_key", *alike).agg(*sums).groupBy("q_key").agg(
-        F.sum("n").cast("bigint").alias("matched_records"), F.sum("projections").alias("matched_rows")
-    )
-
-    # Only one distinct request can have no active criterion; it counts everything.
-    totals = (
-        groups.groupBy(*alike)
-        .agg(*sums)
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("records"), F.coalesce(F.sum("projections"), F.lit(0)).alias("rows"))
-        .first()
-    )
-    everything = F.col("drive").isNull()
-    keyed = materialize(
-        q.select("q_key", everything.alias("everything"))
-        .join(counted, "q_key", "left")
-        .select(
-            "q_key",
-            F.when(F.col("everything"), F.lit(int(totals["records"])))
-            .otherwise(F.coalesce("matched_records", F.lit(0)))
-            .alias("matched_records"),
-            F.when(F.col("everything"), F.lit(int(totals["rows"])))
-            .otherwise(F.coalesce("matched_rows", F.lit(0)))
-            .alias("matched_rows"),
-        )
-    )
-    return (
-        reqs.select("SEARCH_ID", "q_key")
-        .join(keyed, "q_key", "left")
-        .select(
-            "SEARCH_ID",
-            F.coalesce("matched_records", F.lit(0)).cast("bigint").alias("matched_records"),
-            F.coalesce("matched_rows", F.lit(0)).cast("bigint").alias("matched_rows"),
-        )
-    )
+    criteria = stacked_features(q, names).where("value is not null").distinct()
+    criteria = materialize(criteria.withColumn("id", F.monotonically_increasing_id() + 1))  # 0 stands for no criterion
+    values = materialize(stacked_features(records, columns).where("value is not null").distinct())
+    matches = [
+        substring_match_pairs(criteria.where(F.col("slot") == i).select(F.col("value").alias("crit")), values.where(F.col("slot") == i).select("value"))
+        .select(F.lit(i).alias("slot"), "crit", "value")
+        for i in range(len(names))
+    ]
+    ids = criteria.select("slot", F.col("value").alias("crit"), "id")
+    met = reduce(DataFrame.unionByName, matches).join(ids, ["slot", "crit"]).groupBy("slot", "value").agg(F.sort_array(F.collect_set("id")).alias("met"))
+    met = materialize(met)
+    kinds = materialize(met.select("slot", "met").distinct().withColumn("kind", F.monotonically_increasing_id()))
+    placed = look_up(records, met.join(kinds, ["slot", "met"]), "kind", columns)
+    pairs = materialize(totals_by_kinds(placed, [f"{c}_kind" for c in columns]))
+
+    keys = [f"{name}_id" for name in names]
+    q = materialize(look_up(q, criteria, "id", names).select("q_key", *(F.coalesce(k, F.lit(0)).alias(k) for k in keys)))
+    pairs = pairs.withColumn("others", F.when(F.col("others").isNotNull(), F.struct("others", *(f"{c}_kind" for c in _SHARED_CRITERIA))))
+    for i, (key, column) in enumerate(zip(keys, columns)):
+        own = kinds.where(F.col("slot") == i).select(F.col("kind").alias(f"{column}_kind"), "met")
+        choices = F.concat(F.array(F.lit(0).cast("bigint")), F.coalesce("met", F.array().cast("array<bigint>")))
+        pairs = pairs.join(own, f"{column}_kind", "left").withColumn(key, F.explode(choices)).drop("met", f"{column}_kind")
+        pairs = pairs.join(q.select(*keys[: i + 1]).distinct(), keys[: i + 1], "left_semi")
+    sums = pairs.groupBy(*keys, "others").agg(F.sum("n").alias("n"), F.sum("projections").alias("all"), F.max("projections").alias("once"))
+    rows = F.when(F.col("others").isNull(), F.col("all")).otherwise(F.col("once"))
+    counted = sums.groupBy(*keys).agg(F.sum("n").alias("matched_records"), F.sum(rows).alias("matched_rows"))
+    counted = materialize(q.join(counted, keys).select("q_key", "matched_records", "matched_rows"))
+    found = reqs.select("SEARCH_ID", "q_key").join(counted, "q_key", "left")
+    return found.select("SEARCH_ID", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("matched_records", "matched_rows")))
 
 
 def record_counts(persons: DataFrame, records: DataFrame | None = None, **criteria) -> DataFrame:

@@ -124,6 +124,15 @@ def test_batch_counts_equal_one_search_at_a_time(spark, small_dir):
         assert got[sid] == (records, rows), sid
 
 
+def test_batch_totals_grow_with_kinds_of_values_not_with_values(spark, monkeypatch):
+    persons = _persons(spark, [dict(CRASH_NUMB=i, PERS_NUMB=1, LCLTY_NAME=f"TOWN {i}", VEHC_CONFIG_CL=f"V{i}:(Bus)", DRIVER_AGE=20 + i % 2) for i in range(60)])
+    totals, work_out = [], search.totals_by_kinds
+    monkeypatch.setattr(search, "totals_by_kinds", lambda *args: totals.append(work_out(*args)) or totals[-1])
+    reqs = spark.createDataFrame([(1, "TOWN", 20, "Bus", None, None, None), (2, "TOWN 7", None, None, None, None, None)], SEARCH_REQUEST_SCHEMA)
+    assert sorted(map(tuple, search.batch_search_counts(persons, reqs).collect())) == [(1, 30, 30), (2, 1, 1)]
+    assert totals[0].count() == 3
+
+
 def test_preview_is_the_same_whatever_the_input_layout(spark, small_dir):
     persons = persons_in(spark, small_dir)
     a = search.preview_matches(search.search_crashes(persons, locality="HARBORVIEW", weather="Clear")).collect()
