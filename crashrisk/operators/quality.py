@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crashrisk.functions.labels import fatality_label, fatality_label_strict
 from crashrisk.functions.timestamps import crash_timestamp, crash_timestamp_sql, delay_micros
-from crashrisk.operators.prepare import drop_unused_columns
+from crashrisk.operators.prepare import drop_unused_columns, row_digest
 from crashrisk.schema import FEATURES
 
 DAY_MICROS = 86_400 * 1_000_000
@@ -51,16 +51,15 @@ def split_valid(persons: DataFrame) -> tuple[DataFrame, DataFrame]:
 def duplicate_report(persons: DataFrame) -> DataFrame:
     """Persons held by more than one raw row: raw rows, record versions, exact copies.
 
-    Three nested aggregations, each on a superset of the next one's keys:
-    full rows (collapsing exact copies map-side), then distinct records, then
-    persons. Each step shrinks the data before the next shuffle.
+    Rows are told apart by hashes of their columns, so the columns themselves are
+    never shuffled. Three nested aggregations, each on a superset of the next one's
+    keys: full rows (collapsing exact copies map-side), then distinct records, then persons.
     """
-    full = persons.groupBy(*persons.columns).agg(F.count(F.lit(1)).alias("copies"))
-    record_cols = drop_unused_columns(persons).columns
-    versions = full.groupBy(*record_cols).agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("full_rows")
-    )
-    per_person = versions.groupBy("CRASH_NUMB", "PERS_NUMB").agg(
+    person = ["CRASH_NUMB", "PERS_NUMB"]
+    rows = persons.select(*person, row_digest(drop_unused_columns(persons).columns).alias("record"), row_digest(persons.columns).alias("full"))
+    full = rows.groupBy(*person, "record", "full").agg(F.count(F.lit(1)).alias("copies"))
+    versions = full.groupBy(*person, "record").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("full_rows"))
+    per_person = versions.groupBy(*person).agg(
         F.sum("rows").cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),
         F.sum("full_rows").cast("bigint").alias("distinct_full_rows"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from crashrisk.operators.prepare import distinct_records
+from crashrisk.operators.quality import duplicate_report
 from crashrisk.plans import jobs
 from crashrisk.sources.tables import persons_in
 
@@ -44,3 +45,9 @@ def test_records_are_compared_only_after_they_are_dealt_out(spark, small_dir):
     plan = _plan(distinct_records(persons_in(spark, small_dir)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+
+
+def test_duplicate_report_shuffles_no_record_columns(spark, small_dir):
+    plan = _plan(duplicate_report(persons_in(spark, small_dir)))
+    before_shuffles = plan[: plan.rindex("Exchange hashpartitioning")]
+    assert "CRASH_NUMB" in before_shuffles and "STREETNAME" not in before_shuffles and "LCLTY_NAME" not in before_shuffles

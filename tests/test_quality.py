@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from crashrisk.operators import hotspots
 from crashrisk.operators.exposure import exposure_adjusted_area_risk
 from crashrisk.operators.prepare import prepare_records
+from crashrisk.operators.quality import duplicate_report
 from crashrisk.operators.sampling import stratified_sample
 from crashrisk.plans import jobs
+from crashrisk.schema import PERSON_SCHEMA
 from crashrisk.sources.tables import persons_in
 
 
@@ -143,6 +145,13 @@ def test_duplicate_report_and_crash_labels_laws(spark, odd_dir, raw):
     assert labels["CRASH_NUMB"].nunique() == raw["CRASH_NUMB"].nunique()
 
 
+def test_versions_differ_by_the_place_of_a_null(spark):
+    """Made-up person rows for the test: the same value in two different columns."""
+    rows = [{f.name: {"CRASH_NUMB": 1, "PERS_NUMB": 1, c: "Clear"}.get(f.name) for f in PERSON_SCHEMA.fields} for c in ("LCLTY_NAME", "WEATH_COND_DESCR", "WEATH_COND_DESCR")]
+    persons = spark.createDataFrame([tuple(r.values()) for r in rows], PERSON_SCHEMA)
+    assert [tuple(r) for r in duplicate_report(persons).collect()] == [(1, 1, 3, 2, 1)]
+
+
 def test_hotspot_centres_are_stable(spark, small_dir):
     out = jobs.crash_location_hotspots_job(spark, small_dir).orderBy("centre_id").collect()
     assert [r["centre_id"] for r in out] == list(range(20)) and all(r["crashes"] > 0 for r in out)
