@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from crashrisk.operators import prepare
 from crashrisk.operators.prepare import distinct_records
 from crashrisk.operators.quality import duplicate_report
 from crashrisk.plans import jobs
@@ -47,6 +50,14 @@ def test_records_are_compared_only_after_they_are_dealt_out(spark, small_dir):
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
 
 
+def test_tasks_that_compare_records_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "TASK_ROWS", 100)
+    rows = spark.range(5000).selectExpr("id % 4000 as CRASH_NUMB", "if(id % 2 = 0, null, 'x') as LCLTY_NAME")
+    records = distinct_records(rows)
+    sizes = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and records.rdd.getNumPartitions() == 50 and max(sizes) < 200
+
+
 def test_duplicate_report_shuffles_no_record_columns(spark, small_dir):
     plan = _plan(duplicate_report(persons_in(spark, small_dir)))
     before_shuffles = plan[: plan.rindex("Exchange hashpartitioning")]
