@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crashrisk.ml import comparison
 from crashrisk.ml.comparison import fatality_model_comparison
 from crashrisk.ml.model import MissingClassError
 from crashrisk.operators.missing_sites import missing_crash_sites, nearest_segments
 from crashrisk.plans.model_store import prepared_table
-from crashrisk.schema import FEATURES
+from crashrisk.schema import FEATURES, INDEX_COLUMNS
 
 
 def _measures(score, label):
@@ -57,6 +58,18 @@ def test_comparison_needs_both_outcomes_on_both_sides(spark, small_dir):
         fatality_model_comparison(prepared.where("CRASH_NUMB % 100 >= 34 or FATALITY_BIN = 0"))
 
 
+def test_value_weights_need_few_passes_and_equal_the_estimators(spark, monkeypatch):
+    passes, add = [], comparison.add_curvatures
+    monkeypatch.setattr(comparison, "add_curvatures", lambda *given: passes.append(1) or add(*given))
+    sizes = [i % 4 for i in range(len(INDEX_COLUMNS))]  # index 3 is unknown to all features, and some know no value
+    indices = [F.pmod(F.xxhash64("id", F.lit(i)), F.lit(4)).cast("double").alias(c) for i, c in enumerate(INDEX_COLUMNS)]
+    rows = spark.range(3000).select((F.pmod(F.xxhash64("id"), F.lit(9)) == 0).cast("double").alias("label"), *indices).cache()
+    found = rows.withColumn("score", comparison.fit_by_curvature(rows, sizes))
+    both = comparison.fit_value_weights(rows, sizes).transform(found).select("score", comparison.vector_to_array("rawPrediction")[1].alias("other")).toPandas()
+    assert len(passes) < 12 and both["score"].std() > 0.1
+    assert both["score"].to_numpy() == pytest.approx(both["other"].to_numpy(), abs=1e-3)
+
+
 def test_nearest_segments_equal_a_full_comparison(spark):
     rng = np.random.default_rng(5)
     dense, wide = rng.normal(0, 0.5, (3000, 2)), rng.uniform(-1e5, 1e5, (1000, 2))  # one crowded place in a wide area
