@@ -23,12 +23,12 @@ from crashrisk.workspace import materialize
 UNKNOWN_LABEL = "__unknown"
 
 
-def stacked_features(prepared: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """(slot, value) for every feature of every row; numbers as decimal text."""
+def stacked_features(prepared: DataFrame, features: list[str] = FEATURES, keys: tuple[str, ...] = ()) -> DataFrame:
+    """(slot, value) for every feature of every row, after its ``keys``; numbers as decimal text."""
     pairs = F.array(
         *[F.struct(F.lit(i).alias("slot"), F.col(c).cast("string").alias("value")) for i, c in enumerate(features)]
     )
-    return prepared.select(F.inline(pairs))
+    return prepared.select(*keys, F.inline(pairs))
 
 
 def ranked_values(counts: DataFrame, groups: tuple[str, ...] = ("slot",)) -> DataFrame:
@@ -46,15 +46,19 @@ def ranked_values(counts: DataFrame, groups: tuple[str, ...] = ("slot",)) -> Dat
     return ranked.select(*counts.columns, (F.col("place") + F.col("shift")).cast("int").alias("idx"))
 
 
+def value_counts(prepared: DataFrame, features: list[str] = FEATURES, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``n`` rows per slot, value (nulls too) and ``keys``, columns that split the rows."""
+    return stacked_features(prepared, features, keys).groupBy(*keys, "slot", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def vocabulary_table(prepared: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row per feature and distinct non-null value: feature, slot, value, idx, n."""
-    counts = (
-        stacked_features(prepared, features)
-        .where(F.col("value").isNotNull())
-        .groupBy("slot", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    ranked = ranked_values(counts)
+    return vocabulary_of(value_counts(prepared, features), features)
+
+
+def vocabulary_of(counts: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """The vocabulary of rows whose ``value_counts`` are given."""
+    ranked = ranked_values(counts.where(F.col("value").isNotNull()))
     feature_name = F.element_at(F.array(*[F.lit(c) for c in features]), F.col("slot") + 1)
     return ranked.select(
         feature_name.alias("feature"),

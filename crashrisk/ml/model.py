@@ -26,8 +26,10 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashrisk.schema import INDEX_COLUMNS
 
@@ -39,11 +41,10 @@ class MissingClassError(ValueError):
     """Raised when training rows do not hold both fatality classes."""
 
 
-def fit_naive_bayes(training: DataFrame, smoothing: float = SMOOTHING) -> NaiveBayesModel:
-    """Fit on (label, features vector) rows; refuse when a class is missing."""
-    model = NaiveBayes(smoothing=smoothing, modelType="multinomial", labelCol="label", featuresCol="features").fit(
-        training
-    )
+def fit_naive_bayes(training: DataFrame, smoothing: float = SMOOTHING, weight: str | None = None) -> NaiveBayesModel:
+    """Fit on (label, features vector) rows, each counted ``weight`` times (default: once); refuse when a class is missing."""
+    bayes = NaiveBayes(smoothing=smoothing, modelType="multinomial", labelCol="label", featuresCol="features")
+    model = (bayes.setWeightCol(weight) if weight else bayes).fit(training)
     if model.pi.size != len(CLASSES):
         raise MissingClassError("training rows must hold both the fatal and the non-fatal class")
     return model
@@ -58,6 +59,24 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     )
 
 
+def summed_rows(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """A few rows (label, features, weight) with the row count and feature sums of all rows behind ``counts`` (label, slot, value, n).
+
+    Naive Bayes needs no more, so a fit on them equals one on the encoded rows. Per class, one row
+    holds the sums and one of zeros stands for the other rows.
+    """
+    sizes = {r["slot"]: r["count"] for r in vocabulary.groupBy("slot").count().collect()}  # one row per feature
+    size = F.get(F.array(*(F.lit(sizes.get(i, 0)) for i in range(len(INDEX_COLUMNS)))), F.col("slot"))
+    placed = counts.join(vocabulary.select("slot", "value", "idx"), ["slot", "value"], "left")
+    sums = placed.groupBy("label", "slot").agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.coalesce("idx", size)).alias("sum")).collect()
+    found = {(r["label"], r["slot"]): r for r in sums}
+    rows = []
+    for label in sorted({r["label"] for r in sums}):
+        features = [float(found[label, i]["sum"]) for i in range(len(INDEX_COLUMNS))]
+        rows += [(label, Vectors.dense(features), 1.0), (label, Vectors.dense([0.0] * len(features)), found[label, 0]["rows"] - 1.0)]
+    return counts.sparkSession.createDataFrame(rows, T.StructType().add("label", "double").add("features", VectorUDT()).add("weight", "double"))
+
+
 def nb_model_from(pipeline: PipelineModel) -> NaiveBayesModel:
     return next(s for s in pipeline.stages if isinstance(s, NaiveBayesModel))
 

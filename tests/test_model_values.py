@@ -7,9 +7,10 @@ from collections import Counter
 
 import pytest
 
-from crashrisk.ml.features import vocabulary_table
+from crashrisk.ml.features import value_counts, vocabulary_table
+from crashrisk.ml.model import fit_naive_bayes, nb_model_from, summed_rows
 from crashrisk.plans import jobs
-from crashrisk.plans.model_store import fatality_model
+from crashrisk.plans.model_store import fatality_model, labelled_for_training
 from crashrisk.schema import DEMO_SCENARIO, FEATURES
 
 
@@ -112,3 +113,15 @@ def test_vocabularies(spark, small_dir, rows, by_hand):
         for r in table.collect():
             found[r["slot"]][r["value"]] = r["idx"]
         assert found == expected
+
+
+def test_a_fit_on_sums_equals_one_on_encoded_rows(spark, small_dir):
+    model = fatality_model(spark, small_dir)
+    training = labelled_for_training(model.training_rows)
+    sums = summed_rows(value_counts(training, keys=("label",)), vocabulary_table(model.split))
+    assert sums.count() == 4  # whatever the number of records
+    encoded = model.pipeline.stages[1].transform(model.pipeline.stages[0].transform(training))
+    stock = fit_naive_bayes(encoded.select("label", "features"))
+    for fitted in (fit_naive_bayes(sums, weight="weight"), nb_model_from(model.pipeline)):
+        assert fitted.pi.toArray() == pytest.approx(stock.pi.toArray(), abs=1e-12)
+        assert fitted.theta.toArray().ravel() == pytest.approx(stock.theta.toArray().ravel(), abs=1e-12)
