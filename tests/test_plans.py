@@ -58,6 +58,15 @@ def test_tasks_that_compare_records_grow_in_number_not_in_size(spark, monkeypatc
     assert sum(sizes) == 4000 and records.rdd.getNumPartitions() == 50 and max(sizes) < 200
 
 
+def test_records_are_dealt_out_directly_while_tasks_can_hold_them(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "TASK_ROWS", 10)
+    rows = spark.range(5000).selectExpr("id % 4000 as CRASH_NUMB")
+    records = distinct_records(rows)
+    assert records.count() == 4000 and records.rdd.getNumPartitions() == prepare.DIRECT_TASKS
+    monkeypatch.setattr(prepare, "MOST_TASK_ROWS", 20)
+    assert distinct_records(rows).rdd.getNumPartitions() == 250
+
+
 def test_duplicate_report_shuffles_no_record_columns(spark, small_dir):
     plan = _plan(duplicate_report(persons_in(spark, small_dir)))
     before_shuffles = plan[: plan.rindex("Exchange hashpartitioning")]
